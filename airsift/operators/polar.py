@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airsift.functions.columns import DEG_TO_RAD, approx_quantiles, linear_quantiles, rnd
+from airsift.functions.columns import DEG_TO_RAD, approx_quantiles, rnd
+from airsift.operators.quantiles import exact_mean, summarize
 
 NORMALISED_STATS = ("mean", "median", "max", "percentile")
 ALL_STATS = (*NORMALISED_STATS, "count", "weighted.mean")
@@ -45,8 +46,11 @@ def polar_groups(
     triples over all seasons for seasonal surfaces).
     """
     by = list(by)
-    q = approx_quantiles("ws", [0.99])[0] if approx else linear_quantiles("ws", [0.99])[0]
-    g = triples.groupBy(*by).agg(F.count(F.lit(1)).alias("n_triples"), q.alias("m"))
+    count = F.count(F.lit(1)).alias("n_triples")
+    if approx:
+        g = triples.groupBy(*by).agg(count, approx_quantiles("ws", [0.99])[0].alias("m"))
+    else:
+        g = summarize(triples, by, "ws", [count], [0.99], ["m"])
     if outer_by is not None:
         outer = g.groupBy(*outer_by).agg(F.sum("n_triples").alias("_outer")).where(F.col("_outer") >= outer_min)
         g = g.join(outer.select(*outer_by), list(outer_by), "left_semi")
@@ -75,22 +79,21 @@ def grid_cells(triples: DataFrame, groups: DataFrame, by: Sequence[str], n: int)
 
 def cell_stats(cells: DataFrame, by: Sequence[str], pct: float = 95.0, approx: bool = False) -> DataFrame:
     """Count, mean, median, max, percentile and speed-weighted mean per occupied cell."""
-    q = (
-        approx_quantiles("pollutant", [0.5, pct / 100.0])
-        if approx
-        else linear_quantiles("pollutant", [0.5, pct / 100.0])
-    )
-    agg = cells.groupBy(*by, "r", "c").agg(
+    keys = [*by, "r", "c"]
+    aggs = [
         F.count(F.lit(1)).alias("count"),
         F.avg("pollutant").alias("mean"),
-        q.alias("_q"),
         F.max("pollutant").alias("max"),
         (F.sum(F.col("pollutant") * F.col("ws")) / (F.sum("ws") + F.lit(1e-9))).alias("wmean"),
-    )
-    return agg.select(
-        *by, "r", "c", F.col("count").cast("long"), "mean", F.col("_q")[0].alias("median"), "max",
-        F.col("_q")[1].alias("p95"), "wmean",
-    )
+    ]
+    if approx:
+        q = approx_quantiles("pollutant", [0.5, pct / 100.0]).alias("_q")
+        agg = cells.groupBy(*keys).agg(*aggs, q).select(
+            *keys, "count", "mean", "max", "wmean", F.col("_q")[0].alias("median"), F.col("_q")[1].alias("p95")
+        )
+    else:
+        agg = summarize(cells, keys, "pollutant", aggs, [0.5, pct / 100.0], ["median", "p95"])
+    return agg.select(*keys, F.col("count").cast("long"), "mean", "median", "max", "p95", "wmean")
 
 
 def _blur_axis(df: DataFrame, by: Sequence[str], axis: str, other: str, n: int, taps, values: Sequence[str]) -> DataFrame:
@@ -183,13 +186,14 @@ def season_stats(triples: DataFrame, by: Sequence[str], min_triples: int = 30) -
     by = list(by)
     enough = triples.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_triples)
     t = triples.join(enough.select(*by), by, "left_semi")
-    agg = t.groupBy(*by, "season").agg(
-        F.count(F.lit(1)).alias("N"),
-        F.avg("pollutant").alias("Mean"),
-        linear_quantiles("pollutant", [0.5, 0.95]).alias("_q"),
-        F.max("pollutant").alias("Max"),
+    agg = summarize(
+        t,
+        [*by, "season"],
+        "pollutant",
+        [F.count(F.lit(1)).alias("N"), exact_mean("pollutant").alias("Mean"), F.max("pollutant").alias("Max")],
+        [0.5, 0.95],
+        ["Median", "P95"],
     )
     return agg.select(
-        *by, "season", F.col("N").cast("long"), rnd("Mean").alias("Mean"), rnd(F.col("_q")[0]).alias("Median"),
-        rnd(F.col("_q")[1]).alias("P95"), rnd("Max").alias("Max"),
+        *by, "season", F.col("N").cast("long"), *[rnd(c).alias(c) for c in ("Mean", "Median", "P95", "Max")]
     )

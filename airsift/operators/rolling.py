@@ -20,6 +20,11 @@ from pyspark.sql.window import Window
 
 DAY_SECONDS = 86_400
 
+# Means are summed as decimals (exact for values at their shortest decimal
+# form) and rounded once; values this large fall back to double sums.
+EXACT_BOUND = 1e9
+DECIMAL = "decimal(30,15)"
+
 
 def rolling_mean(
     df: DataFrame,
@@ -33,6 +38,9 @@ def rolling_mean(
 ) -> DataFrame:
     """Add the mean of the non-missing ``value`` among each row and up to ``rows - 1`` rows before it.
 
+    The mean is correctly rounded: limit tests such as ``roll24 > 8`` do not
+    flip on the order in which a frame was summed.
+
     Rows are ordered by ``order`` within each group of ``by``; rows count, not
     time, so gaps and missing values use up places. The mean is NULL when the
     frame holds no value. ``count_col`` optionally receives the number of
@@ -49,10 +57,11 @@ def rolling_mean(
     frame = in_bucket.rowsBetween(-back, 0)
     staged = (
         df.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)))
+        .withColumn("_dec", F.when(F.abs(F.col(value)) < F.lit(EXACT_BOUND), F.col(value)).cast(DECIMAL))
+        .withColumn("_big", F.when(F.abs(F.col(value)) >= F.lit(EXACT_BOUND), F.lit(1)).otherwise(F.lit(0)))
         .withColumn("_rn", F.row_number().over(in_bucket))
         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*part)))
-        .withColumn("_sum", F.sum(value).over(frame))
-        .withColumn("_cnt", F.count(value).over(frame))
+        .withColumns(_frame_aggs(value, frame))
     )
 
     # Rows deep enough inside their bucket already have their whole frame.
@@ -62,13 +71,26 @@ def rolling_mean(
     series_frame = Window.partitionBy(*by).orderBy(*order).rowsBetween(-back, 0)
     edges = (
         staged.where((F.col("_rn") <= back) | (F.col("_n") - F.col("_rn") < back))
-        .withColumn("_sum", F.sum(value).over(series_frame))
-        .withColumn("_cnt", F.count(value).over(series_frame))
+        .withColumns(_frame_aggs(value, series_frame))
         .where(F.col("_rn") <= back)
     )
 
     out = inner.unionByName(edges)
-    out = out.withColumn(mean_col, F.when(F.col("_cnt") > 0, F.col("_sum") / F.col("_cnt")))
+    exact = F.col("_avg_dec").cast("double")
+    approx = F.col("_sum") / F.col("_cnt")
+    out = out.withColumn(
+        mean_col, F.when(F.col("_cnt") > 0, F.when(F.col("_bigs") == 0, exact).otherwise(approx))
+    )
     if count_col:
         out = out.withColumn(count_col, F.col("_cnt").cast("int"))
-    return out.drop("_bucket", "_rn", "_n", "_sum", "_cnt")
+    return out.drop("_bucket", "_rn", "_n", "_sum", "_cnt", "_dec", "_big", "_bigs", "_avg_dec")
+
+
+def _frame_aggs(value: str, frame) -> dict:
+    """Sum and count in double, plus the exact decimal mean used when no value is huge."""
+    return {
+        "_sum": F.sum(value).over(frame),
+        "_cnt": F.count(value).over(frame),
+        "_avg_dec": F.avg("_dec").over(frame),
+        "_bigs": F.sum("_big").over(frame),
+    }

@@ -1,9 +1,9 @@
 """Descriptive, calendar-period and distribution statistics.
 
-Quantiles are exact and linear between order statistics unless the function
-name says ``approx``. Exact quantiles use ``percentile``, whose partial
-aggregate is a map from distinct value to count, merged map-side; the approx
-variants use a bounded sketch for groups with very many distinct values.
+Quantiles are exact and linear between order statistics (see ``quantiles``)
+unless the function name says ``approx``; the approx variants use a bounded
+sketch for groups with very many distinct values. Means that get rounded are
+computed exactly, so ties round the same way whatever the partial sums.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airsift.functions.columns import MONTHS, SEASONS, approx_quantiles, linear_quantiles, rnd
+from airsift.functions.columns import MONTHS, SEASONS, approx_quantiles, rnd
 from airsift.operators.exceedance import explode_periods
+from airsift.operators.quantiles import exact_mean, order_statistic_table, summarize
 
 DESCRIBE_QS = [0.5, 0.05, 0.25, 0.75, 0.95]
 
@@ -26,29 +27,30 @@ def describe(df: DataFrame, by: Sequence[str], rounded: bool = True) -> DataFram
     Statistics cover the non-missing values, SD uses divisor N - 1, and all are
     rounded to three decimals (ties to even) when ``rounded``.
     """
-    agg = df.groupBy(*by).agg(
-        F.count("value").alias("N"),
-        F.count_if(F.col("value").isNull()).alias("Missing"),
-        F.avg("value").alias("Mean"),
-        F.stddev_samp("value").alias("SD"),
-        F.min("value").alias("Min"),
-        F.max("value").alias("Max"),
-        linear_quantiles("value", DESCRIBE_QS).alias("_q"),
+    agg = summarize(
+        df,
+        by,
+        "value",
+        [
+            F.count("value").alias("N"),
+            F.count_if(F.col("value").isNull()).alias("Missing"),
+            exact_mean("value").alias("Mean"),
+            F.stddev_samp("value").alias("SD"),
+            F.min("value").alias("Min"),
+            F.max("value").alias("Max"),
+        ],
+        DESCRIBE_QS,
+        ["Median", "P05", "P25", "P75", "P95"],
     )
-    r = (lambda c: rnd(c, 3)) if rounded else (lambda c: c)
+
+    def r(name: str):
+        return (rnd(name, 3) if rounded else F.col(name)).alias(name)
+
     return agg.select(
         *by,
         F.col("N").cast("long"),
         F.col("Missing").cast("long"),
-        r(F.col("Mean")).alias("Mean"),
-        r(F.col("SD")).alias("SD"),
-        r(F.col("_q")[0]).alias("Median"),
-        r(F.col("Min")).alias("Min"),
-        r(F.col("_q")[1]).alias("P05"),
-        r(F.col("_q")[2]).alias("P25"),
-        r(F.col("_q")[3]).alias("P75"),
-        r(F.col("_q")[4]).alias("P95"),
-        r(F.col("Max")).alias("Max"),
+        *[r(c) for c in ("Mean", "SD", "Median", "Min", "P05", "P25", "P75", "P95", "Max")],
     )
 
 
@@ -91,13 +93,19 @@ def period_stats(enriched: DataFrame, by: Sequence[str], kinds: Sequence[str] =
     Periods present among a group's rows appear even when all values are missing.
     """
     per = explode_periods(enriched, kinds, [*by, "value"])
-    agg = per.groupBy(*by, "period_kind", "period", "period_order").agg(
-        F.count("value").alias("N"),
-        F.avg("value").alias("Mean"),
-        F.stddev_samp("value").alias("SD"),
-        linear_quantiles("value", [0.5, 0.25, 0.75]).alias("_q"),
-        F.min("value").alias("Min"),
-        F.max("value").alias("Max"),
+    agg = summarize(
+        per,
+        [*by, "period_kind", "period", "period_order"],
+        "value",
+        [
+            F.count("value").alias("N"),
+            exact_mean("value").alias("Mean"),
+            F.stddev_samp("value").alias("SD"),
+            F.min("value").alias("Min"),
+            F.max("value").alias("Max"),
+        ],
+        [0.5, 0.25, 0.75],
+        ["Median", "P25", "P75"],
     )
     return agg.select(
         *by,
@@ -105,13 +113,7 @@ def period_stats(enriched: DataFrame, by: Sequence[str], kinds: Sequence[str] =
         "period",
         F.col("period_order").cast("int"),
         F.col("N").cast("long"),
-        rnd("Mean").alias("Mean"),
-        rnd("SD").alias("SD"),
-        rnd(F.col("_q")[0]).alias("Median"),
-        rnd(F.col("_q")[1]).alias("P25"),
-        rnd(F.col("_q")[2]).alias("P75"),
-        rnd("Min").alias("Min"),
-        rnd("Max").alias("Max"),
+        *[rnd(c).alias(c) for c in ("Mean", "SD", "Median", "P25", "P75", "Min", "Max")],
     )
 
 
@@ -162,13 +164,15 @@ def profile(enriched: DataFrame, by: Sequence[str], period: str) -> DataFrame:
         keys = [*by, "month_no"]
     else:
         raise ValueError(f"unknown profile period {period!r}")
-    stats = enriched.groupBy(*by, key).agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("sd"),
-        linear_quantiles("value", [0.25, 0.75]).alias("_q"),
+    keyed = enriched.select(*by, key, "value")
+    stats = summarize(
+        keyed,
+        keys,
+        "value",
+        [F.count("value").alias("n"), exact_mean("value").alias("mean"), F.stddev_samp("value").alias("sd")],
+        [0.25, 0.75],
+        ["p25", "p75"],
     )
-    stats = stats.select(*keys, "n", "mean", "sd", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p75"))
     groups = stats.select(*by).distinct()
     out = _densify(groups, periods, schema, stats, keys).withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     out = out.withColumns(
@@ -194,7 +198,7 @@ def seasonal_profile(enriched: DataFrame, by: Sequence[str], period: str) -> Dat
         key = F.month("ts").cast("int").alias("month_no")
         periods, schema, pkeys = MONTH_ROWS, ["month", "month_no"], ["month_no"]
     stats = enriched.groupBy("season", *by, key).agg(
-        F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"), F.count("value").alias("_n")
+        exact_mean("value").alias("mean"), F.stddev_samp("value").alias("sd"), F.count("value").alias("_n")
     )
     groups = stats.groupBy("season", *by).agg(F.sum("_n").alias("_valid")).where(F.col("_valid") > 0).drop("_valid")
     out = _densify(groups, periods, schema, stats.drop("_n"), ["season", *by, *pkeys])
@@ -223,9 +227,7 @@ def box_stats(enriched: DataFrame, by: Sequence[str]) -> DataFrame:
     fence, so one join of the quartiles back to the values gives both.
     """
     valid = enriched.where(F.col("value").isNotNull())
-    q = valid.groupBy(*by).agg(
-        F.count("value").alias("n"), linear_quantiles("value", [0.25, 0.5, 0.75]).alias("_q")
-    ).select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = summarize(valid, by, "value", [F.count("value").alias("n")], [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
         {"_lo": F.col("q1") - F.lit(1.5) * F.col("iqr"), "_hi": F.col("q3") + F.lit(1.5) * F.col("iqr")}
     )
@@ -251,9 +253,7 @@ def box_stats(enriched: DataFrame, by: Sequence[str]) -> DataFrame:
 def box_outliers(enriched: DataFrame, by: Sequence[str], keep: Sequence[str] = ("ts", "seq")) -> DataFrame:
     """The rows whose value lies beyond the whiskers of their group."""
     valid = enriched.where(F.col("value").isNotNull())
-    q = valid.groupBy(*by).agg(linear_quantiles("value", [0.25, 0.75]).alias("_q")).select(
-        *by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")
-    )
+    q = order_statistic_table(valid, by, "value", [0.25, 0.75], ["q1", "q3"])
     q = q.select(
         *by,
         (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_lo"),
@@ -271,12 +271,18 @@ def violin_density(enriched: DataFrame, by: Sequence[str], points: int = 100, mi
     Groups with fewer than ``min_n`` values or no spread give no rows.
     """
     valid = enriched.where(F.col("value").isNotNull())
-    g = valid.groupBy(*by).agg(
-        F.count("value").alias("_n"),
-        F.stddev_samp("value").alias("_s"),
-        F.min("value").alias("_min"),
-        F.max("value").alias("_max"),
-        F.percentile("value", F.lit(0.5)).alias("median"),
+    g = summarize(
+        valid,
+        by,
+        "value",
+        [
+            F.count("value").alias("_n"),
+            F.stddev_samp("value").alias("_s"),
+            F.min("value").alias("_min"),
+            F.max("value").alias("_max"),
+        ],
+        [0.5],
+        ["median"],
     ).where((F.col("_n") >= min_n) & (F.col("_s") > 0))
     g = g.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     distinct = valid.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("_w"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from airsift.functions.columns import approx_quantiles, linear_quantiles, season
+from airsift.functions.columns import approx_quantiles, season
+from airsift.operators.quantiles import summarize
 
 # Case-insensitive name patterns for the wind parameters, in priority order.
 SPEED_PATTERNS = ["wind.?speed", "wspeed", "^ws$"]
@@ -120,10 +121,12 @@ def wind_rose(
     than ``min_pairs`` pairs or a 99th percentile of 0 give no rows.
     """
     by = list(by)
-    p99 = approx_quantiles("ws", [0.99])[0] if approx else linear_quantiles("ws", [0.99])[0]
-    groups = pairs.groupBy(*by).agg(F.count(F.lit(1)).alias("total"), p99.alias("p99")).where(
-        (F.col("total") >= min_pairs) & (F.col("p99") > 0)
-    )
+    total = F.count(F.lit(1)).alias("total")
+    if approx:
+        groups = pairs.groupBy(*by).agg(total, approx_quantiles("ws", [0.99])[0].alias("p99"))
+    else:
+        groups = summarize(pairs, by, "ws", [total], [0.99], ["p99"])
+    groups = groups.where((F.col("total") >= min_pairs) & (F.col("p99") > 0))
     binned = pairs.join(groups.select(*by, "p99"), by).select(
         *by,
         direction_sector(F.col("wd"), n_dir).alias("dir_bin"),

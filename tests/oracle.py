@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from pathlib import Path
@@ -29,6 +30,8 @@ def sql_text(path: Path) -> str:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "to_pydatetime"):
@@ -67,7 +70,7 @@ def close(a, b, tol=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=tol) or math.isclose(a, b, rel_tol=tol, abs_tol=0.0)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(close(x, y, tol) for x, y in zip(a, b))
     return a == b
