@@ -104,3 +104,41 @@ def linear_quantiles(value: str | Column, qs: list[float]) -> Column:
 def approx_quantiles(value: str | Column, qs: list[float], accuracy: int = 10000) -> Column:
     """Quantile sketch with rank error at most N / accuracy; bounded memory per group."""
     return F.percentile_approx(col(value), F.array(*[F.lit(float(q)) for q in qs]), accuracy)
+
+
+_JAVA_SCI = r"^(-?)([0-9])\.([0-9]*)E(-?[0-9]+)$"
+
+
+def shortest_text(c: str | Column) -> Column:
+    """A double as the shortest decimal text that reads back to it, in Python's notation.
+
+    Spark renders doubles as Java does, with an exponent below 1e-3 and from
+    1e7 (``1.0E-5``, ``1.2345678E7``). The digits are kept and the notation
+    rewritten: plain decimals for exponents -4 to 15, else ``d.ddde-XX``.
+    NULL stays NULL.
+    """
+    java = col(c).cast("string")
+    sign = F.regexp_extract(java, _JAVA_SCI, 1)
+    lead = F.regexp_extract(java, _JAVA_SCI, 2)
+    frac = F.regexp_replace(F.regexp_extract(java, _JAVA_SCI, 3), "0+$", "")
+    exp = F.regexp_extract(java, _JAVA_SCI, 4).try_cast("int")
+    digits = F.concat(lead, frac)
+    n = F.length(digits)
+    whole = F.when(exp + 1 >= n, F.rpad(digits, exp + 1, "0")).otherwise(digits.substr(F.lit(1), exp + 1))
+    rest = F.when(exp + 1 >= n, F.lit("0")).otherwise(digits.substr(exp + 2, n - exp - 1))
+    plain_big = F.concat(sign, whole, F.lit("."), rest)
+    plain_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    sci = F.concat(
+        sign,
+        lead,
+        F.when(F.length(frac) > 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")),
+        F.lit("e"),
+        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+    )
+    return (
+        F.when(exp.isNull(), java)
+        .when((exp >= 0) & (exp < 16), plain_big)
+        .when((exp < 0) & (exp >= -4), plain_small)
+        .otherwise(sci)
+    )
