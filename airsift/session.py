@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -31,3 +31,16 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder for one run of a writing job."""
     return f"{work_dir(spark)}/airsift/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for intermediates that several outputs read.
+
+    The rows are written as a Parquet table in the shared work folder (the
+    cluster's checkpoint folder) and read back: computed once, unlike an RDD
+    checkpoint, and durable when executors are lost, unlike a cache.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airsift.functions.columns import finite_or_null, null_token_to_null, parse_number
-from airsift.sources.uploads import ROLE_PATTERNS, _patterns, guess_role, infer_time
+from airsift.sources.uploads import ROLE_PATTERNS, guess_role, infer_time, parsed_times
 
 CELL_SCHEMA = "path string, kind string, row_no int, col_no int, cell_type string, text string"
 
@@ -172,9 +172,8 @@ def workbook_readings(workbooks: DataFrame) -> DataFrame:
         pick("value", F.when(F.col("numeric"), finite_or_null(F.col("text").try_cast("double")))).alias("_vnum"),
         pick("value", F.when(~F.col("numeric"), parse_number(text))).alias("_vtext"),
     )
-    flags = F.transform(_patterns(), lambda p: F.try_to_timestamp(F.col("_ttext"), p).isNotNull())
-    vote = rows.where(F.col("_traw").isNotNull()).withColumn("_ok", flags).groupBy("path").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col("_ok")[k]).alias(f"_k{k}") for k in range(10)]
+    vote = rows.where(F.col("_traw").isNotNull()).withColumn("_ok", parsed_times(F.col("_ttext"))).groupBy("path").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count(F.col("_ok")[k]).alias(f"_k{k}") for k in range(10)]
     )
     rates = F.array(*[F.col(f"_k{k}") / F.col("_n") > F.lit(0.5) for k in range(10)])
     vote = vote.select("path", F.array_position(rates, F.lit(True)).cast("int").alias("_fmt"))
@@ -182,8 +181,7 @@ def workbook_readings(workbooks: DataFrame) -> DataFrame:
     serial = F.timestamp_millis(
         F.round((F.col("_tnum") - F.lit(float(EPOCH_OFFSET_DAYS))) * F.lit(86_400_000.0)).cast("long")
     )
-    pattern = F.try_element_at(_patterns(), F.when(F.col("_fmt") > 0, F.col("_fmt")))
-    from_text = F.when(pattern.isNotNull(), F.try_to_timestamp(F.col("_ttext"), pattern)).otherwise(
+    from_text = F.when(F.col("_fmt") > 0, F.try_element_at(parsed_times(F.col("_ttext")), F.col("_fmt"))).otherwise(
         infer_time(F.col("_ttext"))
     )
     ts = F.when(F.col("_tnum").isNotNull(), serial).otherwise(from_text)
