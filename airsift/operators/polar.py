@@ -77,42 +77,75 @@ def grid_cells(triples: DataFrame, groups: DataFrame, by: Sequence[str], n: int)
     return t.select(*by, cell(v).alias("r"), cell(u).alias("c"), "ws", "pollutant")
 
 
-def cell_stats(cells: DataFrame, by: Sequence[str], pct: float = 95.0, approx: bool = False) -> DataFrame:
-    """Count, mean, median, max, percentile and speed-weighted mean per occupied cell."""
+CELL_STATS = ("count", "mean", "median", "max", "p95", "wmean")
+
+
+def cell_stats(
+    cells: DataFrame,
+    by: Sequence[str],
+    pct: float = 95.0,
+    approx: bool = False,
+    stats: Sequence[str] = CELL_STATS,
+) -> DataFrame:
+    """Count and the requested statistics of the pollutant per occupied cell.
+
+    ``p95`` is the ``pct`` percentile and ``wmean`` the speed-weighted mean.
+    Quantiles (median, p95) cost a second pass over the cell's distinct
+    values, so they are only computed when asked for.
+    """
     keys = [*by, "r", "c"]
-    aggs = [
-        F.count(F.lit(1)).alias("count"),
-        F.avg("pollutant").alias("mean"),
-        F.max("pollutant").alias("max"),
-        (F.sum(F.col("pollutant") * F.col("ws")) / (F.sum("ws") + F.lit(1e-9))).alias("wmean"),
-    ]
-    if approx:
-        q = approx_quantiles("pollutant", [0.5, pct / 100.0]).alias("_q")
+    moments = {
+        "mean": F.avg("pollutant").alias("mean"),
+        "max": F.max("pollutant").alias("max"),
+        "wmean": (F.sum(F.col("pollutant") * F.col("ws")) / (F.sum("ws") + F.lit(1e-9))).alias("wmean"),
+    }
+    aggs = [F.count(F.lit(1)).alias("count")] + [moments[s] for s in moments if s in stats]
+    wanted = [q for q in ("median", "p95") if q in stats]
+    qs = [0.5 if q == "median" else pct / 100.0 for q in wanted]
+    if not wanted:
+        agg = cells.groupBy(*keys).agg(*aggs)
+    elif approx:
+        q = approx_quantiles("pollutant", qs).alias("_q")
         agg = cells.groupBy(*keys).agg(*aggs, q).select(
-            *keys, "count", "mean", "max", "wmean", F.col("_q")[0].alias("median"), F.col("_q")[1].alias("p95")
+            *keys, *[a for a in ("count", "mean", "max", "wmean") if a == "count" or a in stats],
+            *[F.col("_q")[i].alias(name) for i, name in enumerate(wanted)],
         )
     else:
-        agg = summarize(cells, keys, "pollutant", aggs, [0.5, pct / 100.0], ["median", "p95"])
-    return agg.select(*keys, F.col("count").cast("long"), "mean", "median", "max", "p95", "wmean")
+        agg = summarize(cells, keys, "pollutant", aggs, qs, wanted)
+    return agg.select(*keys, F.col("count").cast("long"), *[s for s in CELL_STATS[1:] if s in stats])
+
+
+SURFACE_INPUT = {
+    "mean": ("mean",), "median": ("median",), "max": ("max",), "percentile": ("p95",), "count": (),
+    "weighted.mean": ("wmean",),
+}
 
 
 def _blur_axis(df: DataFrame, by: Sequence[str], axis: str, other: str, n: int, taps, values: Sequence[str]) -> DataFrame:
     """One separable pass along ``axis``, with mirrored borders (j<0 -> -j-1, j>=n -> 2n-1-j).
 
-    A source index k stands for itself and its two mirror images -k-1 and
-    2n-1-k; each image spreads to image + d with weight w(d) and only targets
-    inside 0..n-1 are kept, which is exactly the mirrored correlation.
+    A source index k stands for itself and, within a kernel radius of the
+    border, its mirror image -k-1 or 2n-1-k; each image spreads to image + d
+    with weight w(d), and only targets inside 0..n-1 are kept, which is
+    exactly the mirrored correlation. Plain generators keep it in generated code.
     """
+    radius = max(d for d, _ in taps)
     k = F.col(axis)
-    images = F.array(k, -k - F.lit(1), F.lit(2 * n - 1) - k)
-    kernel = F.array(*[F.struct(F.lit(d).alias("d"), F.lit(w).alias("w")) for d, w in taps])
-    spread = F.filter(
-        F.flatten(F.transform(images, lambda e: F.transform(kernel, lambda t: F.struct((e + t["d"]).alias("i"), t["w"].alias("w"))))),
-        lambda s: (s["i"] >= 0) & (s["i"] < n),
+    images = F.array(
+        k,
+        F.when(k < radius, -k - F.lit(1)),
+        F.when(k >= n - radius, F.lit(2 * n - 1) - k),
+    )
+    kernel = F.array(*[F.struct(F.lit(d).alias("_d"), F.lit(w).alias("_w")) for d, w in taps])
+    spread = (
+        df.select(*by, other, *values, F.explode(images).alias("_e"))
+        .where(F.col("_e").isNotNull())
+        .select(*by, other, *values, "_e", F.inline(kernel))
+        .withColumn("_i", F.col("_e") + F.col("_d"))
+        .where((F.col("_i") >= 0) & (F.col("_i") < n))
     )
-    exploded = df.select(*by, other, *values, F.inline(spread))
-    return exploded.groupBy(*by, other, F.col("i").alias(axis)).agg(
-        *[F.sum(F.col("w") * F.col(v)).alias(v) for v in values]
+    return spread.groupBy(*by, other, F.col("_i").alias(axis)).agg(
+        *[F.sum(F.col("_w") * F.col(v)).alias(v) for v in values]
     )
 
 

@@ -102,8 +102,11 @@ def direction_sector(wd, n_dir: int = 16):
 
 def speed_bin(ws, top, n_spd: int = 5):
     """Right-closed equal bins from 0 to ``top``; bin 0 also takes 0; none outside [0, top]."""
-    inner = F.array(*[F.lit(float(j)) * top / F.lit(float(n_spd)) for j in range(1, n_spd)])
-    return F.when((ws >= 0) & (ws <= top), F.size(F.filter(inner, lambda e: e < ws))).cast("int")
+    above = [F.when(ws > F.lit(float(j)) * top / F.lit(float(n_spd)), 1).otherwise(0) for j in range(1, n_spd)]
+    total = above[0]
+    for a in above[1:]:
+        total = total + a
+    return F.when((ws >= 0) & (ws <= top), total).cast("int")
 
 
 def wind_rose(

@@ -99,7 +99,9 @@ def polar_cell_stats(spark: SparkSession, data_dir: str, spec: WindSpec = WindSp
 def _site_surface(spark: SparkSession, data_dir: str, spec: WindSpec, stat: str, approx: bool = False) -> DataFrame:
     t = polar_triples(spark, data_dir, spec)
     groups = pl.polar_groups(t, ["site"], 30)
-    cells = pl.cell_stats(pl.grid_cells(t, groups, ["site"], spec.n_grid), ["site"], spec.pct, approx=approx)
+    cells = pl.cell_stats(
+        pl.grid_cells(t, groups, ["site"], spec.n_grid), ["site"], spec.pct, approx=approx, stats=pl.SURFACE_INPUT[stat]
+    )
     return pl.surface(cells, groups, ["site"], stat, spec.n_grid, spec.sigma)
 
 
@@ -148,7 +150,7 @@ def seasonal_polar_surface(spark: SparkSession, data_dir: str, spec: WindSpec =
     n = max(60, spec.n_grid - 20)
     by = ["site", "season"]
     groups = pl.polar_groups(t, by, 20, outer_by=["site"], outer_min=30)
-    cells = pl.cell_stats(pl.grid_cells(t, groups, by, n), by, spec.pct)
+    cells = pl.cell_stats(pl.grid_cells(t, groups, by, n), by, spec.pct, stats=("mean",))
     return pl.surface(cells, groups, by, "mean", n, spec.sigma)
 
 
@@ -158,5 +160,5 @@ def polar_surface_all_pollutants(spark: SparkSession, data_dir: str, spec: WindS
     t = wn.polar_triples_many(i.readings, i.speed, i.direction, load_limits(spark, data_dir), i.range_filter)
     by = ["parameter", "site"]
     groups = pl.polar_groups(t, by, 30)
-    cells = pl.cell_stats(pl.grid_cells(t, groups, by, spec.n_grid), by, spec.pct)
+    cells = pl.cell_stats(pl.grid_cells(t, groups, by, spec.n_grid), by, spec.pct, stats=("mean",))
     return pl.surface(cells, groups, by, "mean", spec.n_grid, spec.sigma)
