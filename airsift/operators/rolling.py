@@ -20,10 +20,11 @@ from pyspark.sql.window import Window
 
 DAY_SECONDS = 86_400
 
-# Means are summed as decimals (exact for values at their shortest decimal
-# form) and rounded once; values this large fall back to double sums.
-EXACT_BOUND = 1e9
-DECIMAL = "decimal(30,15)"
+# Values with at most six decimals and below 1e8 in size are summed exactly as
+# integer millionths (a window of 24 stays far below 2**53); the mean is then
+# one correctly rounded division. Other values fall back to double sums.
+SCALE = 1_000_000.0
+EXACT_BOUND = 1e8
 
 
 def rolling_mean(
@@ -38,8 +39,8 @@ def rolling_mean(
 ) -> DataFrame:
     """Add the mean of the non-missing ``value`` among each row and up to ``rows - 1`` rows before it.
 
-    The mean is correctly rounded: limit tests such as ``roll24 > 8`` do not
-    flip on the order in which a frame was summed.
+    The mean is correctly rounded for values with up to six decimals: limit
+    tests such as ``roll24 > 8`` do not flip on the order a frame was summed.
 
     Rows are ordered by ``order`` within each group of ``by``; rows count, not
     time, so gaps and missing values use up places. The mean is NULL when the
@@ -57,8 +58,7 @@ def rolling_mean(
     frame = in_bucket.rowsBetween(-back, 0)
     staged = (
         df.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)))
-        .withColumn("_dec", F.when(F.abs(F.col(value)) < F.lit(EXACT_BOUND), F.col(value)).cast(DECIMAL))
-        .withColumn("_big", F.when(F.abs(F.col(value)) >= F.lit(EXACT_BOUND), F.lit(1)).otherwise(F.lit(0)))
+        .withColumns(_exact_parts(value))
         .withColumn("_rn", F.row_number().over(in_bucket))
         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*part)))
         .withColumns(_frame_aggs(value, frame))
@@ -76,21 +76,32 @@ def rolling_mean(
     )
 
     out = inner.unionByName(edges)
-    exact = F.col("_avg_dec").cast("double")
+    exact = F.col("_micro").cast("double") / (F.col("_cnt").cast("double") * F.lit(SCALE))
     approx = F.col("_sum") / F.col("_cnt")
     out = out.withColumn(
         mean_col, F.when(F.col("_cnt") > 0, F.when(F.col("_bigs") == 0, exact).otherwise(approx))
     )
     if count_col:
         out = out.withColumn(count_col, F.col("_cnt").cast("int"))
-    return out.drop("_bucket", "_rn", "_n", "_sum", "_cnt", "_dec", "_big", "_bigs", "_avg_dec")
+    return out.drop("_bucket", "_rn", "_n", "_sum", "_cnt", "_m", "_big", "_bigs", "_micro")
+
+
+def _exact_parts(value: str) -> dict:
+    """Integer millionths of a value when that is exact, and a flag for values it is not."""
+    v = F.col(value)
+    scaled = F.rint(v * F.lit(SCALE))
+    exact = (F.abs(v) < F.lit(EXACT_BOUND)) & (scaled / F.lit(SCALE) == v)
+    return {
+        "_m": F.when(exact, scaled.cast("long")),
+        "_big": F.when(v.isNotNull() & ~exact, F.lit(1)).otherwise(F.lit(0)),
+    }
 
 
 def _frame_aggs(value: str, frame) -> dict:
-    """Sum and count in double, plus the exact decimal mean used when no value is huge."""
+    """Double sum and count, the exact integer sum, and how many values it could not hold."""
     return {
         "_sum": F.sum(value).over(frame),
         "_cnt": F.count(value).over(frame),
-        "_avg_dec": F.avg("_dec").over(frame),
+        "_micro": F.sum("_m").over(frame),
         "_bigs": F.sum("_big").over(frame),
     }

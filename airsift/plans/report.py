@@ -9,7 +9,7 @@ from airsift.functions.columns import minute_text
 from airsift.operators import exceedance as ex
 from airsift.operators import statistics as st
 from airsift.plans.common import SelectionSpec, prepare
-from airsift.session import new_output_dir
+from airsift.session import materialize, new_output_dir
 from airsift.sources.report import dataset_counts, export_frame, with_file_order, write_datasets, write_single_csv
 from airsift.sources.tables import table_root, write_version
 
@@ -23,7 +23,11 @@ PERIOD_TABLES = {
 
 def report_tables(spark: SparkSession, enriched: DataFrame, spec: SelectionSpec, first: str, last: str,
                   site_names: DataFrame) -> dict[str, DataFrame]:
-    """The eleven tables of the report, all derived from one enriched selection."""
+    """The eleven tables of the report, all derived from one enriched selection.
+
+    The four period tables come from one aggregation over all period kinds,
+    written once and split by kind.
+    """
     by_site = enriched.withColumnRenamed("site", "Sitename")
     tables = {
         "Raw_Data": enriched.select(
@@ -35,9 +39,10 @@ def report_tables(spark: SparkSession, enriched: DataFrame, spec: SelectionSpec,
         "Exceedances_24h": ex.exceedance_rows_24h(enriched, spec.t24),
         "Stats_Overall": st.describe(by_site, ["Sitename"]),
     }
+    periods = materialize(st.period_stats(by_site, ["Sitename"]), "report_periods")
     for name, (kind, column) in PERIOD_TABLES.items():
         tables[name] = (
-            st.period_stats(by_site, ["Sitename"], [kind])
+            periods.where(F.col("period_kind") == F.lit(kind))
             .drop("period_kind", "period_order")
             .withColumnRenamed("period", column)
         )

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airsift.functions.columns import minute_text, shortest_text
 
 
-def write_datasets(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each table as a Parquet dataset ``out_dir/<name>``; empty tables keep their schema."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{out_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
+def write_datasets(tables: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> dict[str, str]:
+    """Write each table as a Parquet dataset ``out_dir/<name>``; empty tables keep their schema.
+
+    The writes are independent jobs; submitting a few at once lets small ones
+    share the cluster instead of running one after another.
+    """
+    paths = {name: f"{out_dir}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for done in [pool.submit(write, name) for name in tables]:
+            done.result()
     return paths
 
 
