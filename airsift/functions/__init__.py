@@ -7,7 +7,6 @@ from airsift.functions.columns import (
     WEEKDAYS,
     approx_quantiles,
     finite_or_null,
-    linear_quantiles,
     minute_text,
     month_name,
     null_token_to_null,
@@ -25,7 +24,6 @@ __all__ = [
     "WEEKDAYS",
     "approx_quantiles",
     "finite_or_null",
-    "linear_quantiles",
     "minute_text",
     "month_name",
     "null_token_to_null",

@@ -92,15 +92,6 @@ def parse_number(text: str | Column) -> Column:
     return finite_or_null(parsed)
 
 
-def linear_quantiles(value: str | Column, qs: list[float]) -> Column:
-    """Exact quantiles, linear between order statistics at position (N-1)q.
-
-    ``percentile`` keeps a map of distinct values to counts and merges it
-    map-side, so its memory follows the number of distinct values of a group.
-    """
-    return F.percentile(col(value), F.array(*[F.lit(float(q)) for q in qs]))
-
-
 def approx_quantiles(value: str | Column, qs: list[float], accuracy: int = 10000) -> Column:
     """Quantile sketch with rank error at most N / accuracy; bounded memory per group."""
     return F.percentile_approx(col(value), F.array(*[F.lit(float(q)) for q in qs]), accuracy)
