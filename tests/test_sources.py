@@ -104,3 +104,24 @@ def test_export_file_parses_with_csv_module(spark, tmp_path):
         parsed = list(csv.reader(fh))
     assert parsed[0] == ["Sitename", "Parameter", "datetime", "value"]
     assert len(parsed) - 1 == df.count()
+
+
+def test_text_file_lines_numbers_each_file(spark, tmp_path):
+    from airsift.sources.uploads import text_file_lines
+
+    # Made-up upload files for the test, one with Windows line ends.
+    texts = {"a.csv": "Sitename,Parameter,datetime,value\nA,PM2.5,2024-01-01 00:00,1\n",
+             "b.csv": "x;y\r\n" + "".join(f"{i};{i}\r\n" for i in range(5000))}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = text_file_lines(spark, [str(tmp_path / n) for n in texts]).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {}
+    for r in rows:
+        got.setdefault(r.path.rsplit("/", 1)[-1], {})[r.line_no] = r.line
+    for name, text in texts.items():
+        lines = text.split("\n")[:-1]
+        assert got[name] == {i + 1: line for i, line in enumerate(lines)}
