@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 DAY_SECONDS = 86_400
+TARGET_BUCKET_ROWS = 2_000_000
+MIN_BUCKET_SECONDS = 3_600
+MAX_BUCKET_SECONDS = 366 * DAY_SECONDS
 
 # Values with at most six decimals and below 1e8 in size are summed exactly as
 # integer millionths (a window of 24 stays far below 2**53); the mean is then
@@ -35,7 +38,7 @@ def rolling_mean(
     order: Sequence[str] = ("ts", "seq"),
     mean_col: str = "roll24",
     count_col: str | None = None,
-    bucket_seconds: int = 7 * DAY_SECONDS,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Add the mean of the non-missing ``value`` among each row and up to ``rows - 1`` rows before it.
 
@@ -46,11 +49,17 @@ def rolling_mean(
     time, so gaps and missing values use up places. The mean is NULL when the
     frame holds no value. ``count_col`` optionally receives the number of
     values averaged.
+
+    ``bucket_seconds`` sets the time buckets; by default it is sized so that
+    the densest series puts about ``TARGET_BUCKET_ROWS`` rows in a bucket,
+    found with one aggregate of rows per series and day.
     """
     back = rows - 1
     by = list(by)
     order = list(order)
     ts = order[0]
+    if bucket_seconds is None:
+        bucket_seconds = auto_bucket_seconds(df, by, ts)
     bucket_micros = float(bucket_seconds) * 1_000_000.0
     part = by + ["_bucket"]
 
@@ -86,6 +95,20 @@ def rolling_mean(
     return out.drop("_bucket", "_rn", "_n", "_sum", "_cnt", "_m", "_big", "_bigs", "_micro")
 
 
+def auto_bucket_seconds(df: DataFrame, by: Sequence[str], ts: str = "ts") -> int:
+    """Bucket width giving the densest series about ``TARGET_BUCKET_ROWS`` rows per bucket."""
+    densest = (
+        df.groupBy(*by, F.to_date(F.col(ts)).alias("_day"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.max("_n"))
+        .first()[0]
+    )
+    if not densest:
+        return MAX_BUCKET_SECONDS
+    width = TARGET_BUCKET_ROWS * DAY_SECONDS // densest
+    return int(max(MIN_BUCKET_SECONDS, min(MAX_BUCKET_SECONDS, width)))
+
+
 def _exact_parts(value: str) -> dict:
     """Integer millionths of a value when that is exact, and a flag for values it is not."""
     v = F.col(value)
