@@ -1,6 +1,6 @@
 """Shared set-up of the jobs: load the readings and build the default selection.
 
-Defaults follow the dashboard the library replaces: parameter 'PM2.5', every
+Defaults are the usual first view of a network: parameter 'PM2.5', every
 site, the full date extent of the table, limits 10 (1-hour) and 8 (24-hour).
 """
 

@@ -1,7 +1,7 @@
 """Jobs over the selection's rolling means and limit exceedances.
 
 Each job takes a Spark session and the folder holding the tables and returns a
-DataFrame; parameters default to the dashboard's defaults (see ``common``).
+DataFrame; parameters default to those of ``common.SelectionSpec``.
 """
 
 from __future__ import annotations
