@@ -53,18 +53,23 @@ def order_statistic_table(df: DataFrame, by: Sequence[str], value: str, qs: Sequ
     )
 
 
-def exact_mean(c: str | Column, bound: float = 1e9) -> Column:
-    """Mean of a double column, correctly rounded when all values are below ``bound`` in size.
+def exact_mean(c: str | Column, bound: float = 1e8) -> Column:
+    """Mean of a double column, correctly rounded when every value has at most six decimals.
 
-    Values are summed as decimals (each taken at its shortest decimal form),
-    divided once and converted to the nearest double, so the result does not
-    depend on the order in which partial sums meet. Larger values fall back
-    to the double mean.
+    Such values are summed exactly as integer millionths and divided once, so
+    the result does not depend on the order in which partial sums meet. Other
+    values, sums too large for a long, or sums beyond 2**53 fall back to the
+    double mean.
     """
     c = F.col(c) if isinstance(c, str) else c
-    small = F.abs(c) < F.lit(bound)
-    dec = F.avg(F.when(small, c).cast("decimal(30,15)")).cast("double")
-    return F.when(F.max(F.abs(c)) < F.lit(bound), dec).otherwise(F.avg(c))
+    scaled = F.rint(c * F.lit(1e6))
+    exact = (F.abs(c) < F.lit(bound)) & (scaled / F.lit(1e6) == c)
+    micro = F.try_sum(F.when(exact, scaled.cast("long")))
+    n = F.count(c)
+    all_exact = F.count(F.when(exact, F.lit(1))) == n
+    fits = F.abs(micro) < F.lit(float(2**53))
+    mean = micro.cast("double") / (n.cast("double") * F.lit(1e6))
+    return F.when(all_exact & micro.isNotNull() & fits, mean).otherwise(F.avg(c))
 
 
 def summarize(
