@@ -78,16 +78,23 @@ class RollingState:
         rolled = rolling_mean(work.drop("t_from"), by=["site"], rows=self.window, mean_col="roll24")
         return rolled.where(~F.col("_lead")).select("site", "parameter", "ts", "seq", "value", "roll24")
 
+    def compact(self) -> None:
+        """Shrink the output log to the rows' current versions, so reads stop growing with revisions."""
+        self.out.compact(self._current_versions())
+
     def current(self) -> DataFrame:
         """Every stored row with its newest rolling mean."""
+        return self._current_versions().drop("batch_id")
+
+    def _current_versions(self) -> DataFrame:
         out = self.out.read(OUT_SCHEMA)
         ranges = self.ranges.read(RANGES_SCHEMA)
         later = Window.partitionBy("site").orderBy(F.col("batch_id").desc()).rowsBetween(
             Window.unboundedPreceding, -1
         )
         until = ranges.withColumn("_until", F.min("t_from").over(later)).select("site", "batch_id", "_until")
-        joined = out.join(until, ["site", "batch_id"])
-        return joined.where(F.col("_until").isNull() | (F.col("ts") < F.col("_until"))).drop("_until", "batch_id")
+        joined = out.join(until, ["site", "batch_id"], "left")
+        return joined.where(F.col("_until").isNull() | (F.col("ts") < F.col("_until"))).drop("_until")
 
     def date_range(self) -> DateRange | None:
         row = self.extent.read(EXTENT_SCHEMA).agg(

@@ -52,16 +52,46 @@ class BatchLog:
         fs, p = self._fs(f"{self.root}/_commits/{batch_id:020d}.{name}")
         fs.create(p, False).close()
 
+    def _compaction(self) -> tuple[int, str] | None:
+        fs, p = self._fs(f"{self.root}/_compacted/*")
+        found = fs.globStatus(p)
+        names = sorted(st.getPath().getName() for st in found) if found else []
+        if not names:
+            return None
+        batch, name = names[-1].split(".", 1)
+        return int(batch), f"{self.root}/data/{name}"
+
     def attempts(self) -> list[str]:
-        """Folders of the committed attempts, in batch order (one per batch)."""
-        seen, paths = set(), []
+        """Folders to read: the newest compaction, then committed batches after it, in batch order."""
+        compacted = self._compaction()
+        upto = compacted[0] if compacted else -1
+        seen, paths = set(), [compacted[1]] if compacted else []
         for marker in self._markers("*"):
             batch, name = marker.split(".", 1)
-            if batch not in seen:
+            if int(batch) > upto and batch not in seen:
                 seen.add(batch)
                 paths.append(f"{self.root}/data/{name}")
         return paths
 
+    def last_batch(self) -> int | None:
+        markers = self._markers("*")
+        return int(markers[-1].split(".", 1)[0]) if markers else None
+
+    def compact(self, rows: DataFrame) -> None:
+        """Record ``rows`` (which must keep ``batch_id``) as the log's content up to its last batch.
+
+        Readers then start from this copy; the batch folders it replaces stay
+        on storage untouched. ``rows`` is usually ``read()``, or a filtered
+        version of it that drops superseded rows.
+        """
+        last = self.last_batch()
+        if last is None:
+            return
+        name = f"c{last:020d}-{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(f"{self.root}/data/{name}")
+        fs, p = self._fs(f"{self.root}/_compacted/{last:020d}.{name}")
+        fs.create(p, False).close()
+
     def read(self, schema: str) -> DataFrame:
         """Every committed batch's rows; an empty frame of ``schema`` (plus batch_id) when none."""
         paths = self.attempts()

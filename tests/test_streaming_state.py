@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airsift.operators import exceedance as ex
 from airsift.operators import wind as wn
+from airsift.streaming.readings import OUT_SCHEMA as OUT
 from airsift.streaming.readings import RollingState, WindState
 from airsift.streaming.state import BatchLog
 
@@ -67,3 +68,20 @@ def test_wind_pairs_form_across_batches(spark, tmp_path):
     pairs = wn.wind_pairs(spark.createDataFrame(speeds + directions, SCHEMA), "WindSpeed", "WindDirection", F.lit(True))
     assert rose == sorted(tuple(r) for r in wn.wind_rose(pairs, ["site"]).collect())
     assert len(rose) == 80 and {r[7] for r in rose} == {20}
+
+
+def test_compaction_keeps_results_and_later_revisions(spark, tmp_path):
+    state = RollingState(spark, str(tmp_path / "state"))
+    first = rows([float(v) for v in range(1, 31)])
+    state.process(spark.createDataFrame(first, SCHEMA), 0)
+    state.process(spark.createDataFrame([("A", "PM2.5", dt.datetime(2023, 3, 1, 4, 30), 50.0, 500)], SCHEMA), 1)
+    state.compact()
+    late = [("A", "PM2.5", dt.datetime(2023, 3, 1, 20, 30), 70.0, 700)]
+    state.process(spark.createDataFrame(late, SCHEMA), 2)
+    everything = first + [("A", "PM2.5", dt.datetime(2023, 3, 1, 4, 30), 50.0, 500)] + late
+    expected = {key(r): r.roll24 for r in ex.enrich(spark.createDataFrame(everything, SCHEMA), 10.0, 8.0).collect()}
+    got = {key(r): r.roll24 for r in state.enriched().collect()}
+    assert got == pytest.approx(expected)
+    # 31 current rows kept by compaction, plus the 10 rows batch 2 recomputed
+    # (without compaction the log would hold 30 + 26 + 10 versions).
+    assert state.out.read(OUT).count() == 31 + 10
