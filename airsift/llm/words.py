@@ -32,11 +32,15 @@ ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
 
 class Words(NamedTuple):
-    """Words of consecutive texts: text ``first + i`` has ``hashes[bounds[i]:bounds[i + 1]]``."""
+    """Words of consecutive texts: text ``first + i`` has ``hashes[bounds[i]:bounds[i + 1]]``.
+
+    ``beginnings``: hashes of the words' first bytes, one array for each length asked for.
+    """
 
     first: int
     bounds: np.ndarray
     hashes: np.ndarray
+    beginnings: list[np.ndarray]
 
 
 _powers: dict[str, np.ndarray] = {}
@@ -64,7 +68,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def hashed_words(texts: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
+def hashed_words(texts: pa.Array, word_bytes: np.ndarray, beginnings: tuple[int, ...] = ()) -> Iterator[Words]:
     """Hash the words of every text, a chunk of texts at a time; null texts have no words."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -77,11 +81,13 @@ def hashed_words(texts: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
     while first < len(binary):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1)
         cuts = offsets[first : last + 1] - offsets[first]
-        yield Words(first, *_hash_chunk(_LOWER[data[offsets[first] : offsets[last]]], cuts, word_bytes))
+        yield Words(first, *_hash_chunk(_LOWER[data[offsets[first] : offsets[last]]], cuts, word_bytes, beginnings))
         first = last
 
 
-def _hash_chunk(data: np.ndarray, cuts: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_chunk(
+    data: np.ndarray, cuts: np.ndarray, word_bytes: np.ndarray, beginnings: tuple[int, ...]
+) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     n = len(data)
     inside = word_bytes[data]
     begins, ends = inside.copy(), inside.copy()
@@ -93,5 +99,6 @@ def _hash_chunk(data: np.ndarray, cuts: np.ndarray, word_bytes: np.ndarray) -> t
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_VALUES[data] * _power("up", _BASE, n), out=sums[1:])
-    hashes = (sums[end] - sums[begin]) * _power("down", pow(_BASE, -1, 2**64), n + 1)[begin]
-    return np.searchsorted(begin, cuts), mix(hashes)
+    scale, before = _power("down", pow(_BASE, -1, 2**64), n + 1)[begin], sums[begin]
+    parts = [mix((sums[np.minimum(begin + k, end)] - before) * scale) for k in beginnings]
+    return np.searchsorted(begin, cuts), mix((sums[end] - before) * scale), parts
