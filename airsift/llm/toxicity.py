@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airsift.llm.chains import forward_backward, marginals, tag_probabilities, transition_slope
 from airsift.llm.words import ALPHANUMERIC, hashed_words
 
 #: Labelled documents that training uses at most.
@@ -66,43 +67,6 @@ def _emissions(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return sum(weights[k][features[k]] for k in range(_FEATURES))
 
 
-def _forward_backward(
-    emissions: np.ndarray, bounds: np.ndarray, transitions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word's own odds of the toxic tag, and its forward and backward odds.
-
-    With two tags, the ratio of the two forward values is all that a step hands
-    on, and likewise backward. Texts advance together, one word a step.
-    """
-    odds = np.exp(np.clip(emissions, -30, 30))
-    t = np.exp(transitions)
-    lengths = np.diff(bounds)
-    order = np.argsort(-lengths, kind="stable")
-    starts, lengths = bounds[:-1][order], lengths[order]
-    forward, backward = np.empty_like(odds), np.ones_like(odds)
-    active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), side="left")
-    state = np.zeros(0)
-    for step, n in enumerate(active.tolist()):
-        at = starts[:n] + step
-        state = odds[at] if step == 0 else odds[at] * (t[0, 1] + state[:n] * t[1, 1]) / (t[0, 0] + state[:n] * t[1, 0])
-        forward[at] = state
-    ends = starts + lengths - 1
-    state = np.ones(int(active[0]) if len(active) else 0)
-    for step, n in enumerate(active[1:].tolist(), start=1):
-        at = ends[:n] - step
-        ahead = odds[at + 1] * state[:n]
-        state = (t[1, 0] + t[1, 1] * ahead) / (t[0, 0] + t[0, 1] * ahead)
-        backward[at] = state
-    return odds, forward, backward
-
-
-def marginals(emissions: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Probability of the toxic tag for every word, given its whole text."""
-    _, forward, backward = _forward_backward(emissions, bounds, transitions)
-    both = forward * backward
-    return both / (1 + both)
-
-
 def _document_features(toxic: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Constant, expected number of toxic words, its share of the text and the most certain word, for each text."""
     out = np.zeros((len(bounds) - 1, 4))
@@ -168,24 +132,15 @@ def _train_tags(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, ro
     weights, transitions = np.zeros((_FEATURES, (1 << _BITS) + 1)), np.zeros((2, 2))
     squares, t_squares = np.full_like(weights, 1e-6), np.full_like(transitions, 1e-6)
     pieces = np.union1d(bounds, np.arange(0, bounds[-1], _PIECE))
-    starts = pieces[:-1]
-    inner = np.ones(len(labels), dtype=bool)
-    inner[starts] = False
-    second = np.flatnonzero(inner)
     for _ in range(rounds if len(labels) else 0):
-        odds, forward, backward = _forward_backward(_emissions(features, weights), pieces, transitions)
-        both = forward * backward
-        error = labels - both / (1 + both)
+        odds, forward, backward = forward_backward(_emissions(features, weights), pieces, transitions)
+        error = labels - tag_probabilities(forward, backward)
         for k in range(_FEATURES):
             slope = np.bincount(features[k] % ((1 << _BITS) + 1), error, (1 << _BITS) + 1) - 0.01 * weights[k]
             slope[-1] = 0
             squares[k] += slope**2
             weights[k] += 0.5 * slope / np.sqrt(squares[k])
-        before, after = (np.ones(len(second)), forward[second - 1]), (np.ones(len(second)), (odds * backward)[second])
-        joint = np.array([[before[a] * np.exp(transitions[a, b]) * after[b] for b in (0, 1)] for a in (0, 1)])
-        expected = (joint / joint.sum(axis=(0, 1))).sum(axis=2)
-        seen = np.array([[(labels[second - 1] == a) @ (labels[second] == b).astype(float) for b in (0, 1)] for a in (0, 1)])
-        slope = (seen - expected) / len(labels) - 0.001 * transitions
+        slope = transition_slope(labels, odds, forward, backward, pieces, transitions) - 0.001 * transitions
         t_squares += slope**2
         transitions += 0.1 * slope / np.sqrt(t_squares)
     return weights, transitions
