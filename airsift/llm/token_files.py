@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airsift.llm.graphs import broadcast_if_small
-from airsift.llm.tokenizing import PieceEncoder, read_tokenizer
+from airsift.llm.tokenizing import read_tokenizer, shared_encoder
 from airsift.session import new_output_dir
 
 #: Appended to every document.
@@ -38,9 +38,6 @@ FORMAT = {
     "parquet.enable.dictionary#offset": "false",
 }
 
-_encoders: dict[int, PieceEncoder] = {}
-
-
 def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None) -> None:
     """Encode ``documents`` (doc_id, text) and write them to the new folder ``path``.
 
@@ -52,16 +49,13 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None)
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Workers outlive tasks, and with them the words they know.
-        key = zlib.crc32(content.value.encode())
-        if key not in _encoders:
-            _encoders[key] = PieceEncoder(content.value)
+        encoder = shared_encoder(content.value)
         part, start = TaskContext.get().partitionId(), 0
         end = np.array([END_ID], dtype=np.int32).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                encoded = _encoders[key].encode(rows.column(1).to_pylist())
+                encoded = encoder.encode(rows.column(1).to_pylist())
                 sizes = np.array([len(e) // 4 + 1 for e in encoded], dtype=np.int64)
                 bounds = np.concatenate([[0], np.cumsum(sizes)])
                 ids = pa.array(np.frombuffer(b"".join(x for e in encoded for x in (e, end)), dtype=np.int32))

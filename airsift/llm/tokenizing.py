@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from itertools import chain
+from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,6 +22,17 @@ def read_tokenizer(path: str | None, name: str) -> str:
         return file.read()
 
 
+class Piece(NamedTuple):
+    """Token ids of a piece, and each token's first and last character in it (32-bit integers)."""
+
+    ids: bytes
+    first: bytes
+    last: bytes
+
+
+_NOTHING = Piece(b"", b"", b"")
+
+
 class PieceEncoder:
     """Encodes texts piece by piece, each distinct piece once.
 
@@ -32,37 +45,68 @@ class PieceEncoder:
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content)
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, Piece] = {"": _NOTHING}
+        self.ids: dict[str, bytes] = {"": b""}
         probe = "Well, it's 12 o'clock.\nA  b (c) d!"
         whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
         if np.array(whole, np.int32).tobytes() != self.encode([probe])[0]:
             raise ValueError("this tokenizer's ids depend on white space between words")
 
+    def _pieces(self, texts: list[str | None], known: dict) -> list[list[str]]:
+        """The texts' pieces, all of them known from now on."""
+        pieces = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        if len(known) > REMEMBERED:
+            known.clear()
+            known[""] = _NOTHING if known is self.known else b""
+        self._learn({p for p in chain.from_iterable(pieces) if p not in known}, known)
+        return pieces
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text as 32-bit integers; null is an empty text."""
-        pieces = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        known = self.known
-        self._learn({p for p in chain.from_iterable(pieces) if p not in known})
-        return [b"".join(map(known.__getitem__, p)) for p in pieces]
-
-    def _learn(self, new: set[str]) -> None:
-        known, parts = self.known, {}
+        find = self.ids.__getitem__
+        return [b"".join(map(find, p)) for p in self._pieces(texts, self.ids)]
+
+    def spans(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, first and last characters of the text's tokens."""
+        pieces = self._pieces([text], self.known)[0]
+        found = list(map(self.known.__getitem__, pieces))
+        begins = np.cumsum(np.fromiter(map(len, pieces), np.int32, len(pieces)) + 1, dtype=np.int32)
+        begins = np.concatenate([[0], begins[:-1]]).astype(np.int32)
+        shift = np.repeat(begins, np.fromiter((len(f.ids) // 4 for f in found), np.int32, len(found)))
+        ids, first, last = (np.frombuffer(b"".join(column), np.int32) for column in zip(*found))
+        return ids, first + shift, last + shift
+
+    def _learn(self, new: set[str], known: dict) -> None:
+        parts = {}
         for piece in new:
             core = piece.rstrip(",.")
-            if core and core[-1].isalpha():
-                parts[piece] = core, piece[len(core) :]
-            else:
-                parts[piece] = piece, ""
+            parts[piece] = (core, piece[len(core) :]) if core and core[-1].isalpha() else (piece, "")
         missing = [p for p in {x for pair in parts.values() for x in pair} if p not in known]
         groups = [missing[i : i + _TOGETHER] for i in range(0, len(missing), _TOGETHER)]
+        with_spans = known is self.known
         for group, encoding in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
             begins = np.cumsum([0] + [len(p) + 1 for p in group])
             ids = np.array(encoding.ids, dtype=np.int32)
-            cuts = np.searchsorted(np.array([a for a, _ in encoding.offsets], dtype=np.int64), begins).tolist()
-            for piece, a, b in zip(group, cuts[:-1], cuts[1:]):
-                known[piece] = ids[a:b].tobytes()
+            spans = np.array(encoding.offsets, dtype=np.int32).reshape(-1, 2)
+            cuts = np.searchsorted(spans[:, 0], begins).tolist()
+            for piece, start, a, b in zip(group, begins.tolist(), cuts[:-1], cuts[1:]):
+                found = ids[a:b].tobytes()
+                known[piece] = Piece(found, (spans[a:b, 0] - start).tobytes(), (spans[a:b, 1] - start - 1).tobytes()) if with_spans else found
         for piece, (core, rest) in parts.items():
-            if rest:
+            if rest and with_spans:
+                a, b = known[core], known[rest]
+                moved = [(np.frombuffer(x, np.int32) + np.int32(len(core))).tobytes() for x in b[1:]]
+                known[piece] = Piece(a.ids + b.ids, a.first + moved[0], a.last + moved[1])
+            elif rest:
                 known[piece] = known[core] + known[rest]
+
+
+_encoders: dict[int, PieceEncoder] = {}
+
+
+def shared_encoder(content: str) -> PieceEncoder:
+    """This process's encoder for a tokenizer. Spark's workers outlive tasks, and with them the words they know."""
+    key = crc32(content.encode())
+    if key not in _encoders:
+        _encoders[key] = PieceEncoder(content)
+    return _encoders[key]
