@@ -96,7 +96,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
         if tag == "br":
             parts.append(" ")
             continue
-        if tag not in _INLINE:
+        if tag not in _INLINE and tag not in _HIDDEN:
             finish()
         if match[1]:
             opened = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)

@@ -93,7 +93,7 @@ def _word_labels(features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) ->
         pairs = np.unique(text.astype(np.int64) << _BITS | row)
         slot, marked = pairs & ((1 << _BITS) - 1), toxic[pairs >> _BITS]
         bad, good = (np.bincount(slot[m], minlength=1 << _BITS) for m in (marked, ~marked))
-        share, usual = (bad + 1e-9) / (bad + good + 2e-9), np.clip(toxic.mean(), 1e-9, 1 - 1e-9)
+        share, usual = (bad + 1e-9) / (bad + good + 2e-9), np.clip(toxic.sum() / max(len(toxic), 1), 1e-9, 1 - 1e-9)
         surprise = bad * np.log(share / usual) + good * np.log((1 - share) / (1 - usual))
         mark = (surprise >= 13) & (bad / max(toxic.sum(), 1) > 12 * good / max((~toxic).sum(), 1))
         labels |= mark[row]
