@@ -226,8 +226,10 @@ def exceedance_pivot(counts_by_period: DataFrame, sites: list[str]) -> DataFrame
         .pivot("site", sites)
         .agg(F.sum("exceedances"))
     )
-    wide = wide.fillna(0, subset=list(sites)) if sites else wide
-    out = F.broadcast(grid).join(wide, ["flag", "period_kind", "period"], "left")
+    keys = ["flag", "period_kind", "period"]
+    counts = [F.coalesce(F.col(f"`{s.replace('`', '``')}`"), F.lit(0)).alias(s) for s in sites]
+    wide = wide.select(*keys, *counts)
+    out = F.broadcast(grid).join(wide, keys, "left")
     return out.orderBy("flag", "period_kind", "period_order")
 
 

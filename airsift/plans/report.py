@@ -77,7 +77,7 @@ def export_selection_csv(spark: SparkSession, data_dir: str, spec: SelectionSpec
     p = prepare(spark, data_dir, spec)
     out = write_single_csv(export_frame(p.selection), new_output_dir(spark, "selection_csv"))
     back = (
-        spark.read.option("header", True).option("quote", '"').option("escape", '"')
+        spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
         .schema("Sitename string, Parameter string, datetime string, value string")
         .csv(out)
     )

@@ -63,6 +63,8 @@ def write_single_csv(df: DataFrame, out_dir: str) -> str:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out_dir)
     )
     return out_dir

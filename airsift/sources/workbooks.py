@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airsift.functions.columns import finite_or_null, null_token_to_null, parse_number
-from airsift.sources.uploads import ROLE_PATTERNS, guess_role, infer_time, parsed_times
+from airsift.sources.uploads import ROLE_PATTERNS, guess_role, parsed_times
 
 CELL_SCHEMA = "path string, kind string, row_no int, col_no int, cell_type string, text string"
 
@@ -73,13 +73,9 @@ def _first_sheet_part(z: zipfile.ZipFile) -> tuple[str, str | None]:
 
 def _text_of(el) -> str:
     """Text of a string item or inline string: its <t> runs, phonetic runs excluded."""
-    out = []
-    for child in el.iter():
-        if _local(child.tag) == "rPh":
-            continue
-        if _local(child.tag) == "t" and child.text:
-            out.append(child.text)
-    return "".join(out)
+    if _local(el.tag) == "t":
+        return el.text or ""
+    return "".join(_text_of(child) for child in el if _local(child.tag) != "rPh")
 
 
 def _file_rows(path: str, content: bytes) -> Iterator[tuple]:
@@ -181,9 +177,7 @@ def workbook_readings(workbooks: DataFrame) -> DataFrame:
     serial = F.timestamp_millis(
         F.round((F.col("_tnum") - F.lit(float(EPOCH_OFFSET_DAYS))) * F.lit(86_400_000.0)).cast("long")
     )
-    from_text = F.when(F.col("_fmt") > 0, F.try_element_at(parsed_times(F.col("_ttext")), F.col("_fmt"))).otherwise(
-        infer_time(F.col("_ttext"))
-    )
+    from_text = F.when(F.col("_fmt") > 0, F.try_element_at(parsed_times(F.col("_ttext")), F.col("_fmt")))
     ts = F.when(F.col("_tnum").isNotNull(), serial).otherwise(from_text)
     out = rows.select(
         "path",

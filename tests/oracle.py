@@ -70,7 +70,7 @@ def close(a, b, tol=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=tol) or math.isclose(a, b, rel_tol=tol, abs_tol=0.0)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(close(x, y, tol) for x, y in zip(a, b))
     return a == b

@@ -56,12 +56,13 @@ def test_workbook_first_sheet_shared_strings_and_times(spark):
         (3, [("A3", "s", "4"), ("B3", "s", "5"), ("C3", "inlineStr", "2024-03-08 06:00:00"), ("D3", "s", "6")]),
         (4, [("A4", "s", "4"), ("C4", "s", "7"), ("D4", "n", "1")]),
         (5, [("A5", "inlineStr", "Two"), ("B5", "s", "5"), ("C5", "n", "45358"), ("D5", "inlineStr", " 3.25 ")]),
+        (6, [("A6", "s", "4"), ("B6", "s", "5"), ("C6", "inlineStr", "2024-03-08 07:00:00"), ("D6", "n", "2")]),
     ]
     wb = spark.createDataFrame(
         [("up/a.xlsx", xlsx(rows, strings))], "path string, content binary"
     )
     got = {r.row_no: r for r in workbook_readings(wb).collect()}
-    assert sorted(got) == [2, 3, 5]
+    assert sorted(got) == [2, 3, 5, 6]
     assert got[2].site == "SiteOne" and got[2].parameter == "PM2.5"
     assert got[2].ts == dt.datetime(1899, 12, 30) + dt.timedelta(days=45357.5) and got[2].value == 12.5
     assert got[3].ts == dt.datetime(2024, 3, 8, 6, 0) and got[3].value is None
@@ -125,3 +126,23 @@ def test_text_file_lines_numbers_each_file(spark, tmp_path):
     for name, text in texts.items():
         lines = text.split("\n")[:-1]
         assert got[name] == {i + 1: line for i, line in enumerate(lines)}
+
+
+def test_export_keeps_names_as_they_are(spark):
+    # made-up station names for the test
+    from airsift.session import new_output_dir
+    from airsift.sources.report import write_single_csv
+
+    names = ["Mast ", " Mast", 'a "b"', "c, d", "two\nlines"]
+    rows = spark.createDataFrame([(n, "NO2", "2024-01-01 00:00", "1.5") for n in names], "Sitename string, Parameter string, datetime string, value string")
+    out = write_single_csv(rows, new_output_dir(spark, "names"))
+    back = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(out)
+    assert sorted(r.Sitename for r in back.collect()) == sorted(names)
+
+
+def test_pivot_takes_any_station_name(spark):
+    from airsift.operators.exceedance import exceedance_pivot
+
+    counts = spark.createDataFrame([("St. Mary", "1h", "hour", "3", 3, 5)], "site string, flag string, period_kind string, period string, period_order int, exceedances long")
+    got = {(r.flag, r.period): r for r in exceedance_pivot(counts, ["St. Mary", "a`b"]).where("period_kind = 'hour'").collect()}
+    assert got["1h", "3"]["St. Mary"] == 5 and got["1h", "3"]["a`b"] == 0 and got["1h", "4"]["a`b"] is None
