@@ -96,14 +96,17 @@ def leaf_blocks(html: str | None) -> list[Block]:
         if tag == "br":
             parts.append(" ")
             continue
-        if tag not in _INLINE and tag not in _HIDDEN:
-            finish()
         if match[1]:
             opened = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
+            if tag not in _INLINE and (opened is not None or tag == "p"):
+                finish()
             if opened is not None:
                 links -= sum(t == "a" for t, _ in stack[opened:])
                 del stack[opened:]
-        elif tag in _HIDDEN:
+            continue
+        if tag not in _INLINE and tag not in _HIDDEN:
+            finish()
+        if tag in _HIDDEN:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in _VOID and not match[3].endswith("/"):
