@@ -1,47 +1,64 @@
-"""Exact linear quantiles from order statistics, and per-group summaries using them.
+"""Exact linear quantiles from order statistics, exact means, and per-group summaries using them.
 
 The quantile q of N sorted values lies at 0-based position ``p = (N-1)q``;
 with ``k = floor(p)`` and ``f = p - k`` it is ``x[k] + (x[k+1] - x[k]) * f``.
-The two order statistics are found from a histogram of distinct values per
-group: equal values are counted first (map-side), a running count over the
-sorted distinct values tells which value covers index k, and one aggregate
-picks it. Memory and sort work follow the distinct values of a group, not its
-rows, so a station holding a large share of the readings does not need one
-task to hold them all.
+Equal values are counted first (map-side). A group's values are cut into
+ranges, and the rows in each range are counted. The counts tell which ranges
+hold the wanted order statistics, and only those are sorted, each by itself.
+So no task has to hold all values of a group, however many it has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+#: Ranges for each doubling of a value.
+RANGES = 1024
+
+
+def _value_range(value: Column) -> Column:
+    """Number of the range that a value falls into; never lower for a higher value, and NaN is highest."""
+    number = (F.signum(value) * F.floor(F.log2(F.abs(value) + 1) * RANGES)).try_cast("long")
+    return F.coalesce(number, F.lit(2**63 - 1))
+
+
 def order_statistic_table(df: DataFrame, by: Sequence[str], value: str, qs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """One row per group with a non-missing value: ``by`` columns and one column per quantile."""
     by = list(by)
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    whole = Window.partitionBy(*by)
-    running = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    c = counts.withColumn("_N", F.sum("_c").over(whole)).withColumn("_cum", F.sum("_c").over(running))
-    c = c.withColumn("_prev", F.col("_cum") - F.col("_c"))
+    counts = counts.withColumn("_range", _value_range(F.col(value)))
+    so_far = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = counts.groupBy(*by, "_range").agg(F.sum("_c").alias("_in")).withColumns(
+        {"_N": F.sum("_in").over(Window.partitionBy(*by)), "_before": F.sum("_in").over(so_far) - F.col("_in")}
+    )
+    last = F.col("_N") - F.lit(1)
+    positions = [last.cast("double") * F.lit(float(q)) for q in qs]
+    wanted = [(F.floor(p), F.least(F.floor(p) + F.lit(1), last)) for p in positions]
 
-    def covers(idx: Column) -> Column:
-        return (F.col("_prev") <= idx) & (idx < F.col("_cum"))
+    def covers(index: Column, before: Column, n: Column) -> Column:
+        return (before <= index) & (index < before + n)
 
+    holds = reduce(or_, [covers(k, F.col("_before"), F.col("_in")) for pair in wanted for k in pair])
+    within = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    # Groups may have null keys, which equal each other here.
+    same = reduce(and_, [F.col(f"v.{c}").eqNullSafe(F.col(f"r.{c}")) for c in [*by, "_range"]])
+    found = (
+        counts.alias("v").join(ranges.where(holds).alias("r"), same)
+        .select("v.*", "_N", "_before")
+        .withColumn("_at", F.col("_before") + F.sum("_c").over(within) - F.col("_c"))
+    )
     aggs = []
-    for i, q in enumerate(qs):
-        pos = (F.col("_N") - F.lit(1)).cast("double") * F.lit(float(q))
-        k = F.floor(pos)
-        k1 = F.least(k + F.lit(1), F.col("_N") - F.lit(1))
-        aggs += [
-            F.max(F.when(covers(k), F.col(value))).alias(f"_lo{i}"),
-            F.max(F.when(covers(k1), F.col(value))).alias(f"_hi{i}"),
-            F.first(pos - k).alias(f"_f{i}"),
-        ]
-    g = c.groupBy(*by).agg(*aggs)
+    for i, (position, pair) in enumerate(zip(positions, wanted)):
+        low, high = (F.max(F.when(covers(k, F.col("_at"), F.col("_c")), F.col(value))) for k in pair)
+        aggs += [low.alias(f"_lo{i}"), high.alias(f"_hi{i}"), F.first(position - pair[0]).alias(f"_f{i}")]
+    g = found.groupBy(*by).agg(*aggs)
     return g.select(
         *by,
         *[
@@ -53,23 +70,44 @@ def order_statistic_table(df: DataFrame, by: Sequence[str], value: str, qs: Sequ
     )
 
 
-def exact_mean(c: str | Column, bound: float = 1e8) -> Column:
-    """Mean of a double column, correctly rounded when every value has at most six decimals.
+#: Millionths are summed in a high and a low part, split here, so that no sum overflows.
+_SPLIT = 1 << 26
+
+
+def millionths(value: Column) -> tuple[Column, Column, Column]:
+    """High part, low part and rest of a double.
+
+    A value with at most six decimals is a whole number of millionths, given by
+    the first two; its rest is null. Any other value, and one beyond 1.4e11
+    (where doubles have fewer decimals), is all rest.
+    """
+    whole = F.rint(value * F.lit(1e6))
+    low = whole % F.lit(float(_SPLIT))
+    high = ((whole - low) / F.lit(float(_SPLIT))).try_cast("int")
+    exact = (whole / F.lit(1e6) == value) & high.isNotNull()
+    return F.when(exact, high), F.when(exact, low.try_cast("long")), F.when(~exact, value)
+
+
+def mean_of_sums(high: Column, low: Column, rest: Column, n: Column) -> Column:
+    """Mean of ``n`` values from the sums of their ``millionths``; null without values.
+
+    The division is done in whole numbers first, so a mean with at most six
+    decimals comes out exact whatever the number of values and their order.
+    """
+    n = F.nullif(n, F.lit(0))
+    high, low = F.coalesce(high, F.lit(0)), F.coalesce(low, F.lit(0))
+    left = high % n * F.lit(_SPLIT) + low
+    whole = F.call_function("div", high, n) * F.lit(float(_SPLIT)) + F.call_function("div", left, n)
+    return (whole + left % n / n) / F.lit(1e6) + F.coalesce(rest, F.lit(0.0)) / n
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a double column that does not depend on the order in which partial sums meet.
 
-    Such values are summed exactly as integer millionths and divided once, so
-    the result does not depend on the order in which partial sums meet. Other
-    values, sums too large for a long, or sums beyond 2**53 fall back to the
-    double mean.
+    This holds for values with at most six decimals; the others are summed as doubles.
     """
     c = F.col(c) if isinstance(c, str) else c
-    scaled = F.rint(c * F.lit(1e6))
-    exact = (F.abs(c) < F.lit(bound)) & (scaled / F.lit(1e6) == c)
-    micro = F.try_sum(F.when(exact, scaled.cast("long")))
-    n = F.count(c)
-    all_exact = F.count(F.when(exact, F.lit(1))) == n
-    fits = F.abs(micro) < F.lit(float(2**53))
-    mean = micro.cast("double") / (n.cast("double") * F.lit(1e6))
-    return F.when(all_exact & micro.isNotNull() & fits, mean).otherwise(F.avg(c))
+    return mean_of_sums(*[F.sum(part) for part in millionths(c)], F.count(c))
 
 
 def summarize(

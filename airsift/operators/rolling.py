@@ -14,20 +14,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.window import Window, WindowSpec
+
+from airsift.operators.quantiles import mean_of_sums, millionths
 
 DAY_SECONDS = 86_400
 TARGET_BUCKET_ROWS = 2_000_000
 MIN_BUCKET_SECONDS = 3_600
 MAX_BUCKET_SECONDS = 366 * DAY_SECONDS
 
-# Values with at most six decimals and below 1e8 in size are summed exactly as
-# integer millionths (a window of 24 stays far below 2**53); the mean is then
-# one correctly rounded division. Other values fall back to double sums.
-SCALE = 1_000_000.0
-EXACT_BOUND = 1e8
+_PARTS = ["_high", "_low", "_rest"]
 
 
 def rolling_mean(
@@ -42,8 +40,8 @@ def rolling_mean(
 ) -> DataFrame:
     """Add the mean of the non-missing ``value`` among each row and up to ``rows - 1`` rows before it.
 
-    The mean is correctly rounded for values with up to six decimals: limit
-    tests such as ``roll24 > 8`` do not flip on the order a frame was summed.
+    Values with up to six decimals are summed exactly: limit tests such as
+    ``roll24 > 8`` do not flip on the order a frame was summed.
 
     Rows are ordered by ``order`` within each group of ``by``; rows count, not
     time, so gaps and missing values use up places. The mean is NULL when the
@@ -67,7 +65,7 @@ def rolling_mean(
     frame = in_bucket.rowsBetween(-back, 0)
     staged = (
         df.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)))
-        .withColumns(_exact_parts(value))
+        .withColumns(dict(zip(_PARTS, millionths(F.col(value)))))
         .withColumn("_rn", F.row_number().over(in_bucket))
         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*part)))
         .withColumns(_frame_aggs(value, frame))
@@ -85,14 +83,10 @@ def rolling_mean(
     )
 
     out = inner.unionByName(edges)
-    exact = F.col("_micro").cast("double") / (F.col("_cnt").cast("double") * F.lit(SCALE))
-    approx = F.col("_sum") / F.col("_cnt")
-    out = out.withColumn(
-        mean_col, F.when(F.col("_cnt") > 0, F.when(F.col("_bigs") == 0, exact).otherwise(approx))
-    )
+    out = out.withColumn(mean_col, mean_of_sums(*[F.col(f"{part}_sum") for part in _PARTS], F.col("_cnt")))
     if count_col:
         out = out.withColumn(count_col, F.col("_cnt").cast("int"))
-    return out.drop("_bucket", "_rn", "_n", "_sum", "_cnt", "_m", "_big", "_bigs", "_micro")
+    return out.drop("_bucket", "_rn", "_n", "_cnt", *_PARTS, *[f"{part}_sum" for part in _PARTS])
 
 
 def auto_bucket_seconds(df: DataFrame, by: Sequence[str], ts: str = "ts") -> int:
@@ -109,22 +103,6 @@ def auto_bucket_seconds(df: DataFrame, by: Sequence[str], ts: str = "ts") -> int
     return int(max(MIN_BUCKET_SECONDS, min(MAX_BUCKET_SECONDS, width)))
 
 
-def _exact_parts(value: str) -> dict:
-    """Integer millionths of a value when that is exact, and a flag for values it is not."""
-    v = F.col(value)
-    scaled = F.rint(v * F.lit(SCALE))
-    exact = (F.abs(v) < F.lit(EXACT_BOUND)) & (scaled / F.lit(SCALE) == v)
-    return {
-        "_m": F.when(exact, scaled.cast("long")),
-        "_big": F.when(v.isNotNull() & ~exact, F.lit(1)).otherwise(F.lit(0)),
-    }
-
-
-def _frame_aggs(value: str, frame) -> dict:
-    """Double sum and count, the exact integer sum, and how many values it could not hold."""
-    return {
-        "_sum": F.sum(value).over(frame),
-        "_cnt": F.count(value).over(frame),
-        "_micro": F.sum("_m").over(frame),
-        "_bigs": F.sum("_big").over(frame),
-    }
+def _frame_aggs(value: str, frame: WindowSpec) -> dict[str, Column]:
+    """The number of values in a frame and the sums of their parts."""
+    return {"_cnt": F.count(value).over(frame), **{f"{part}_sum": F.sum(part).over(frame) for part in _PARTS}}

@@ -80,21 +80,22 @@ def season_counts(spark: SparkSession, data_dir: str, spec: SelectionSpec = Sele
     return st.season_counts(_calendar_selection(spark, data_dir, spec))
 
 
-def box_stats(spark: SparkSession, data_dir: str, spec: SelectionSpec = SelectionSpec()) -> DataFrame:
-    """Box-plot quartiles, whiskers and outlier counts per site and hour."""
-    sel = _calendar_selection(spark, data_dir, spec).withColumnRenamed("hod", "hour")
-    return st.box_stats(sel, ["site", "hour"])
+def _by_period(spark: SparkSession, data_dir: str, spec: SelectionSpec, period: str) -> DataFrame:
+    """The selection with the column ``period``: hour, weekday, month or season."""
+    column = {"hour": "hod", "weekday": "dow", "month": "mon", "season": "season"}[period]
+    return _calendar_selection(spark, data_dir, spec).withColumnRenamed(column, period)
 
 
-def box_outliers(spark: SparkSession, data_dir: str, spec: SelectionSpec = SelectionSpec()) -> DataFrame:
-    """Readings beyond the whiskers of their site and hour."""
-    sel = _calendar_selection(spark, data_dir, spec).withColumnRenamed("hod", "hour")
-    return st.box_outliers(sel, ["site", "hour"])
+def box_stats(spark: SparkSession, data_dir: str, spec: SelectionSpec = SelectionSpec(), period: str = "hour") -> DataFrame:
+    """Box-plot quartiles, whiskers and outlier counts per site and hour, weekday, month or season."""
+    return st.box_stats(_by_period(spark, data_dir, spec, period), ["site", period])
 
 
-def violin_density(spark: SparkSession, data_dir: str, spec: SelectionSpec = SelectionSpec()) -> DataFrame:
-    """Kernel density curves and medians per site and hour."""
-    sel = _calendar_selection(spark, data_dir, spec).withColumnRenamed("hod", "hour")
-    return st.violin_density(sel, ["site", "hour"])
+def box_outliers(spark: SparkSession, data_dir: str, spec: SelectionSpec = SelectionSpec(), period: str = "hour") -> DataFrame:
+    """Readings beyond the whiskers of their site and hour, weekday, month or season."""
+    return st.box_outliers(_by_period(spark, data_dir, spec, period), ["site", period])
 
 
+def violin_density(spark: SparkSession, data_dir: str, spec: SelectionSpec = SelectionSpec(), period: str = "hour") -> DataFrame:
+    """Kernel density curves and medians per site and hour, weekday, month or season."""
+    return st.violin_density(_by_period(spark, data_dir, spec, period), ["site", period])

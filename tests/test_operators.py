@@ -13,9 +13,10 @@ from airsift.operators import exceedance as ex
 from airsift.operators import polar as pl
 from airsift.operators import statistics as st
 from airsift.operators import wind as wn
-from airsift.operators.quantiles import order_statistic_table
+from airsift.operators.quantiles import _value_range, exact_mean, order_statistic_table
 from airsift.operators.rolling import rolling_mean
 from airsift.operators.selection import DateRange, select_readings
+from airsift.plans import statistics
 
 SCHEMA = "site string, parameter string, ts timestamp, value double, seq long"
 
@@ -113,6 +114,41 @@ def test_exact_quantiles_match_numpy(spark):
             assert got[str(g)][f"q{i}"] == pytest.approx(float(np.quantile(vs, q)), abs=1e-12)
 
 
+def test_quantiles_of_a_large_group_are_shared_by_tasks(spark):
+    values = spark.range(1_000_000).select(F.lit("A").alias("g"), (F.pmod(F.col("id") * 7919, F.lit(1_000_003)) / 1000 - 300).alias("value"))
+    got = order_statistic_table(values, ["g"], "value", [0.0, 0.05, 0.5, 0.99, 1.0], list("abcde")).first()
+    expected = np.quantile(np.arange(1_000_000) * 7919 % 1_000_003 / 1000 - 300, [0.0, 0.05, 0.5, 0.99, 1.0])
+    assert list(got)[1:] == pytest.approx(expected.tolist(), abs=1e-12)
+    ranges = values.groupBy(_value_range(F.col("value"))).count()
+    assert ranges.count() > 1000 and ranges.agg(F.max("count")).first()[0] < 2000
+
+
+def test_quantiles_with_null_keys_and_infinite_values(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("B", float("inf")), ("B", -2.0), ("B", 0.0), ("C", None)], "g string, value double")
+    got = {r.g: r.q for r in order_statistic_table(df, ["g"], "value", [0.5], ["q"]).collect()}
+    assert got == {None: 2.0, "B": 0.0}
+
+
+def test_means_of_large_sums_are_exact(spark):
+    values = [9_000_000.0625 + d for d in (-0.000001, 0.000001, -5.5, 5.5)] * 500
+    df = spark.createDataFrame([(v,) for v in values], "value double")
+    assert df.agg(exact_mean("value")).first()[0] == 9_000_000.0625
+    many = spark.range(3_000_000).select((F.lit(8262.5) + F.when(F.col("id") % 2 == 0, 0.1).otherwise(-0.1)).alias("value"))
+    assert many.agg(exact_mean(F.round("value", 1))).first()[0] == 8262.5
+
+
+def test_means_of_odd_values(spark):
+    def mean(*values):
+        return spark.createDataFrame([(v,) for v in values], "value double").agg(exact_mean("value")).first()[0]
+
+    assert mean(None) is None
+    assert mean(-1.5, None, -2.0) == -1.75
+    assert mean(1e20, 1e20) == 1e20
+    assert mean(1 / 3, 2.0) == pytest.approx(7 / 6)
+    assert mean(float("inf"), 1.0) == float("inf")
+    assert math.isnan(mean(float("nan"), 1.0))
+
+
 def test_whiskers_and_outliers(spark):
     rows = hourly([1.0, 2.0, 3.0, 10.0, None], step=dt.timedelta(days=1))
     df = ex.calendar_parts(readings(spark, rows))
@@ -121,6 +157,16 @@ def test_whiskers_and_outliers(spark):
     assert [r.value for r in st.box_outliers(df, ["site"]).collect()] == [10.0]
 
 
+@pytest.mark.parametrize("period, groups", [("weekday", {"Sun", "Mon"}), ("month", {"Jan"}), ("season", {"Winter"})])
+def test_boxes_by_other_periods(spark, tmp_path, period, groups):
+    values = [1.0, 2.0, 3.0, 2.5, 1.5, 50.0] * 8
+    spark.createDataFrame(hourly(values), SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/readings.parquet")
+    boxes = statistics.box_stats(spark, str(tmp_path), period=period).collect()
+    assert {r[period] for r in boxes} == groups and sum(r.n for r in boxes) == 48
+    assert sum(r.n_outliers for r in boxes) == statistics.box_outliers(spark, str(tmp_path), period=period).count() == 8
+    assert {r[period] for r in statistics.violin_density(spark, str(tmp_path), period=period).collect()} == groups
+
+
 def test_violin_density_matches_formula(spark):
     values = [1.0, 2.0, 2.0, 3.5, 7.0, 8.0]
     df = ex.calendar_parts(readings(spark, hourly(values, step=dt.timedelta(days=1))))
