@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from airsift.functions.columns import (
     MONTHS,
@@ -262,6 +263,40 @@ def network_exceedance_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
+def exceedance_episodes(readings: DataFrame, limits: DataFrame) -> DataFrame:
+    """Runs of consecutive valid readings above their parameter's 1-hour limit, per parameter and site.
+
+    Missing values and gaps in time do not end an episode. Readings above the
+    limit belong together when equally many readings of the series up to them are
+    not above it. That count is taken per day and added up over the days, so a
+    long series is not one task.
+    """
+    series = ["parameter", "site"]
+    rows = (
+        readings.where(F.col("value").isNotNull())
+        .join(F.broadcast(limits.select("parameter", "limit_1h")), "parameter")
+        .select(*series, "ts", "seq", "value", "limit_1h", F.to_date("ts").alias("_day"),
+                (F.col("value") <= F.col("limit_1h")).cast("long").alias("_low"))
+    )
+    earlier_days = Window.partitionBy(*series).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*series, "_day").agg(F.sum("_low").alias("_lows")).select(
+        *series, "_day", F.coalesce(F.sum("_lows").over(earlier_days), F.lit(0)).alias("_earlier")
+    )
+    so_far = Window.partitionBy(*series, "_day").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    above = rows.withColumn("_today", F.sum("_low").over(so_far)).where("_low = 0").join(days, [*series, "_day"])
+    episodes = above.groupBy(*series, "limit_1h", (F.col("_earlier") + F.col("_today")).alias("_episode")).agg(
+        F.min(F.struct("ts", "seq")).alias("_first"),
+        F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("readings"),
+        F.max("value").alias("peak"),
+        F.avg(F.col("value") - F.col("limit_1h")).alias("mean_excess"),
+    )
+    return episodes.select(
+        *series, F.col("_first.ts").alias("start_ts"), F.col("_first.seq").alias("first_seq"), "end_ts", "readings",
+        "limit_1h", "peak", "mean_excess",
+    )
+
+
 def report_thresholds(parameter: str, sites_text, first: str, last: str, t1: float, t24: float) -> DataFrame:
     """The two rows describing limits, parameter, sites and range at the head of a report.
 

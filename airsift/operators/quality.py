@@ -99,3 +99,17 @@ def duplicate_timestamps(raw: DataFrame) -> DataFrame:
         "last_seq",
         "values",
     )
+
+
+def current_readings(readings: DataFrame) -> DataFrame:
+    """One reading per (site, parameter, ts): the one that arrived last, even when its value is missing.
+
+    ``superseded`` counts the other readings of that time; exact copies, which
+    share their ``seq``, do not count.
+    """
+    last = F.max(F.struct("received_at", "seq", "value"))
+    kept = readings.groupBy(*SERIES, "ts").agg(last.alias("_last"), (F.countDistinct("seq") - 1).alias("superseded"))
+    return kept.select(
+        *SERIES, "ts", F.col("_last.value").alias("value"), F.col("_last.seq").alias("seq"),
+        F.col("_last.received_at").alias("received_at"), "superseded",
+    )

@@ -207,6 +207,27 @@ def seasonal_profile(enriched: DataFrame, by: Sequence[str], period: str) -> Dat
     return out.select(*lead, "mean", "sd", "lo", "hi")
 
 
+def seasonal_profiles(enriched: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Mean and mean +- SD per group, season and every hour and month, from one aggregation.
+
+    ``log_lo`` and ``log_hi`` are the bounds where they are above 0, for bands on
+    a log scale. Groups without a valid value in a season are left out there.
+    """
+    period = ["period_kind", "period", "period_order"]
+    keys = [*by, "season", *period]
+    stats = explode_periods(enriched, ("hour", "month"), [*by, "season", "value"]).groupBy(*keys).agg(
+        F.count("value").alias("n"), exact_mean("value").alias("mean"), F.stddev_samp("value").alias("sd")
+    )
+    groups = stats.where("n > 0").select(*by, "season").distinct()
+    calendar = [("hour", str(h), h) for h in range(24)] + [("month", m, i) for m, i in MONTH_ROWS]
+    out = _densify(groups, calendar, period, stats, keys)
+    out = out.withColumns({"lo": F.col("mean") - F.col("sd"), "hi": F.col("mean") + F.col("sd")})
+    return out.select(
+        *keys, F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "sd", "lo", "hi",
+        F.when(F.col("lo") > 0, F.col("lo")).alias("log_lo"), F.when(F.col("hi") > 0, F.col("hi")).alias("log_hi"),
+    )
+
+
 def season_counts(enriched: DataFrame) -> DataFrame:
     """Valid values per season over all groups; 0 for a season without any."""
     spark = enriched.sparkSession

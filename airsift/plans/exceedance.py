@@ -90,6 +90,12 @@ def network_exceedance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.network_exceedance_summary(enriched)
 
 
+def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes above the 1-hour limit for every limited parameter and site."""
+    r = readings(spark, data_dir)
+    return ex.exceedance_episodes(r.where(in_range(resolve_range(r))), load_limits(spark, data_dir))
+
+
 def rolling_mean_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-reading rolling mean of every (site, parameter) series of the whole table."""
     r = readings(spark, data_dir).select("site", "parameter", "ts", "seq", "value")

@@ -8,10 +8,12 @@ and values as the enriched selection without the series sort.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airsift.operators import statistics as st
-from airsift.operators.exceedance import calendar_parts
+from airsift.operators.exceedance import calendar_parts, explode_periods
 from airsift.plans.common import SelectionSpec, prepare, readings
+from airsift.sources.tables import table_root, write_version
 
 
 def _calendar_selection(spark: SparkSession, data_dir: str, spec: SelectionSpec) -> DataFrame:
@@ -75,6 +77,11 @@ def seasonal_monthly(spark: SparkSession, data_dir: str, spec: SelectionSpec = S
     return st.seasonal_profile(_calendar_selection(spark, data_dir, spec), ["site"], "month")
 
 
+def seasonal_profiles_all_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour-of-day and monthly profiles per season for every (site, parameter) series of the whole table."""
+    return st.seasonal_profiles(calendar_parts(readings(spark, data_dir)), ["site", "parameter"])
+
+
 def season_counts(spark: SparkSession, data_dir: str, spec: SelectionSpec = SelectionSpec()) -> DataFrame:
     """Valid selected values per season over all selected sites."""
     return st.season_counts(_calendar_selection(spark, data_dir, spec))
@@ -99,3 +106,17 @@ def box_outliers(spark: SparkSession, data_dir: str, spec: SelectionSpec = Selec
 def violin_density(spark: SparkSession, data_dir: str, spec: SelectionSpec = SelectionSpec(), period: str = "hour") -> DataFrame:
     """Kernel density curves and medians per site and hour, weekday, month or season."""
     return st.violin_density(_by_period(spark, data_dir, spec, period), ["site", period])
+
+
+def distribution_report(spark: SparkSession, data_dir: str, spec: SelectionSpec = SelectionSpec()) -> DataFrame:
+    """Box-plot numbers per site and hour, weekday, month and season.
+
+    Writes the outlier readings and the density curves of the same groups as
+    tables; ``has_curve`` tells which groups have a curve.
+    """
+    keys = ["site", "period_kind", "period", "period_order"]
+    rows = explode_periods(_calendar_selection(spark, data_dir, spec), st.ALL_PERIOD_KINDS, ["site", "ts", "seq", "value"])
+    write_version(st.box_outliers(rows, keys), table_root(spark, "distribution_outliers"))
+    curves = spark.read.parquet(write_version(st.violin_density(rows, keys), table_root(spark, "distribution_curves")))
+    curved = curves.where("point = 0").select(*keys, F.lit(True).alias("has_curve"))
+    return st.box_stats(rows, keys).join(curved, keys, "left").fillna(False, ["has_curve"])

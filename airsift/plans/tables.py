@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airsift.operators import quality as qa
 from airsift.operators import selection as sl
 from airsift.plans.common import SelectionSpec, prepare, readings
-from airsift.session import use_utc
-from airsift.sources.readings import load_readings
+from airsift.session import new_output_dir, use_utc
+from airsift.sources.readings import load_readings, table_path
 
 
 def select_readings(spark: SparkSession, data_dir: str, spec: SelectionSpec = SelectionSpec()) -> DataFrame:
@@ -51,3 +51,14 @@ def duplicate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series time carrying more than one row."""
     use_utc(spark)
     return qa.duplicate_timestamps(load_readings(spark, data_dir))
+
+
+def corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the archive with one current reading per series and time, and return it.
+
+    The table is written as ``readings.parquet`` in a new folder, so any job can
+    be pointed at that folder.
+    """
+    path = table_path(new_output_dir(spark, "corrected"), "readings")
+    qa.current_readings(readings(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)

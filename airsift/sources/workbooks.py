@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airsift.functions.columns import finite_or_null, null_token_to_null, parse_number
+from airsift.session import materialize
 from airsift.sources.uploads import ROLE_PATTERNS, guess_role, parsed_times
 
 CELL_SCHEMA = "path string, kind string, row_no int, col_no int, cell_type string, text string"
@@ -109,14 +110,30 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["path", "kind", "row_no", "col_no", "cell_type", "text"]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            rows = list(_file_rows(path, bytes(content)))
+            try:
+                rows = list(_file_rows(path, bytes(content)))
+            except Exception as error:  # a damaged file fails in many ways, and must not stop the others
+                rows = [(path, "unreadable", None, None, None, f"{type(error).__name__}: {error}")]
             if rows:
                 yield pd.DataFrame(rows, columns=cols).astype({"row_no": "Int32", "col_no": "Int32"})
 
 
-def workbook_cells(workbooks: DataFrame) -> DataFrame:
-    """Cells of each workbook's first sheet, with shared strings resolved: path, row_no, col_no, text, numeric."""
-    raw = workbooks.select("path", "content").mapInPandas(_cells, CELL_SCHEMA)
+def workbook_parts(workbooks: DataFrame) -> DataFrame:
+    """Strings and first-sheet cells of all workbooks, or why one cannot be read.
+
+    Files are spread over tasks, opened once and their parts written as a table.
+    """
+    spread = workbooks.select("path", "content").repartition("path")
+    return materialize(spread.mapInPandas(_cells, CELL_SCHEMA), "workbook_parts")
+
+
+def unreadable_workbooks(parts: DataFrame) -> DataFrame:
+    """(path, error) of the workbooks that could not be read."""
+    return parts.where(F.col("kind") == "unreadable").select("path", F.col("text").alias("error"))
+
+
+def _resolved_cells(raw: DataFrame) -> DataFrame:
+    """Cells with shared strings resolved: path, row_no, col_no, text, numeric."""
     strings = raw.where(F.col("kind") == "string").select("path", F.col("row_no").alias("_idx"), F.col("text").alias("_s"))
     cells = raw.where(F.col("kind") == "cell")
     shared = F.col("cell_type") == "s"
@@ -131,29 +148,33 @@ def workbook_cells(workbooks: DataFrame) -> DataFrame:
     )
 
 
-def workbook_readings(workbooks: DataFrame) -> DataFrame:
-    """Typed readings from every workbook: path, row_no, site, parameter, ts, value.
+def _guessed_columns(cells: DataFrame) -> DataFrame:
+    """Per workbook, the numbers of the columns that play each role, guessed from the names in row 1."""
+    header = cells.where(F.col("row_no") == 1).groupBy("path").agg(
+        F.array_sort(F.collect_list(F.struct("col_no", F.coalesce("text", F.lit("")).alias("name")))).alias("_h")
+    )
+    roles = header.withColumn("columns", F.transform("_h", lambda h: h["name"]))
+    for role, patterns in ROLE_PATTERNS.items():
+        at = F.array_position(F.col("columns"), guess_role(F.col("columns"), patterns)).cast("int")
+        roles = roles.withColumn(f"_{role}", F.try_element_at(F.col("_h"), at)["col_no"])
+    return roles.drop("_h", "columns")
+
 
-    Row 1 names the columns and roles are guessed from those names. A numeric
+def workbook_readings(parts: DataFrame, header: bool = True) -> DataFrame:
+    """Typed readings from ``workbook_parts``: path, row_no, site, parameter, ts, value.
+
+    Row 1 names the columns and roles are guessed from those names. Without a
+    ``header``, row 1 is data and columns A to D are site, parameter, time and value. A numeric
     time cell counts days since 1899-12-30 (UTC), rounded to the millisecond;
     time text uses the format that parses more than half of the column's text
     cells, the first such in the known order. Rows without a parsable time
     are dropped.
     """
-    cells = workbook_cells(workbooks)
-    header = cells.where(F.col("row_no") == 1).groupBy("path").agg(
-        F.array_sort(F.collect_list(F.struct("col_no", F.coalesce("text", F.lit("")).alias("name")))).alias("_h")
-    )
-    roles = header.select("path", F.col("_h").alias("_h"), F.transform("_h", lambda h: h["name"]).alias("columns"))
-    for role in ("site", "parameter", "time", "value"):
-        name = guess_role(F.col("columns"), ROLE_PATTERNS[role])
-        roles = roles.withColumn(
-            f"_{role}",
-            F.try_element_at(F.col("_h"), F.array_position(F.col("columns"), name).cast("int"))["col_no"],
-        )
-    data = cells.where(F.col("row_no") > 1).join(
-        roles.select("path", "_site", "_parameter", "_time", "_value"), "path"
-    )
+    cells = _resolved_cells(parts)
+    if header:
+        data = cells.where(F.col("row_no") > 1).join(_guessed_columns(cells), "path")
+    else:
+        data = cells.withColumns({f"_{role}": F.lit(at) for at, role in enumerate(ROLE_PATTERNS, start=1)})
     text = null_token_to_null(F.col("text"))
 
     def pick(role: str, c):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airsift.plans import report
-from airsift.sources.workbooks import workbook_readings
+from airsift.sources.workbooks import unreadable_workbooks, workbook_parts, workbook_readings
 from tests.conftest import data_dir
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -61,7 +61,7 @@ def test_workbook_first_sheet_shared_strings_and_times(spark):
     wb = spark.createDataFrame(
         [("up/a.xlsx", xlsx(rows, strings))], "path string, content binary"
     )
-    got = {r.row_no: r for r in workbook_readings(wb).collect()}
+    got = {r.row_no: r for r in workbook_readings(workbook_parts(wb)).collect()}
     assert sorted(got) == [2, 3, 5, 6]
     assert got[2].site == "SiteOne" and got[2].parameter == "PM2.5"
     assert got[2].ts == dt.datetime(1899, 12, 30) + dt.timedelta(days=45357.5) and got[2].value == 12.5
@@ -146,3 +146,11 @@ def test_pivot_takes_any_station_name(spark):
     counts = spark.createDataFrame([("St. Mary", "1h", "hour", "3", 3, 5)], "site string, flag string, period_kind string, period string, period_order int, exceedances long")
     got = {(r.flag, r.period): r for r in exceedance_pivot(counts, ["St. Mary", "a`b"]).where("period_kind = 'hour'").collect()}
     assert got["1h", "3"]["St. Mary"] == 5 and got["1h", "3"]["a`b"] == 0 and got["1h", "4"]["a`b"] is None
+
+
+def test_damaged_workbooks_are_reported_and_stop_nothing(spark):
+    # Made-up bytes that are no workbook.
+    files = spark.createDataFrame([("a.xlsx", bytearray(b"PK damaged")), ("b.xlsx", bytearray())], "path string, content binary")
+    parts = workbook_parts(files)
+    assert sorted(r.path for r in unreadable_workbooks(parts).collect()) == ["a.xlsx", "b.xlsx"]
+    assert workbook_readings(parts).count() == 0
