@@ -36,7 +36,7 @@ PATTERNS = {
     "phone": rf"(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}(?!{_WORD})|\+\d{{10,14}}(?!{_WORD})",
     "ssn": rf"(?<!-)\d{{3}}-\d{{2}}-\d{{4}}(?!{_WORD}|-)",
     "card": rf"\d{{4}}(?: ?\d{{4}} ?\d{{4}} ?|-\d{{4}}-\d{{4}}-)\d{{1,7}}(?!{_WORD})",
-    "credential": rf"(?=[a-f]*\d)(?=\d*[a-f])(?:[0-9a-f]{{8}}){{4,16}}(?!{_WORD})",
+    "credential": rf"(?=[A-Fa-f]*\d)(?=\d*[A-Fa-f])(?:[0-9A-Fa-f]{{8}}){{4,16}}(?!{_WORD})",
     "surname": rf"(?=\p{{Lu}})(?<=(?:{_GIVEN}) )\p{{Lu}}\p{{Ll}}++",
     "given": rf"(?=\p{{Lu}})(?:{_GIVEN})(?!\p{{L}})",
 }
@@ -50,7 +50,7 @@ def _kind(value: Column) -> Column:
         F.when(F.contains(value, F.lit("@")), "email")
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
         .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn")
-        .when(value.rlike(r"^[0-9a-f]{32,}$"), "credential")
+        .when(value.rlike(r"^[0-9A-Fa-f]{32,}$"), "credential")
         .when(value.rlike(r"^\d[\d -]+$") & (digits >= 13), "card")
         .when(value.rlike(r"\d"), "phone")
         .when(value.isin(_GIVEN.split("|")), "given")
@@ -59,8 +59,8 @@ def _kind(value: Column) -> Column:
 
 
 def _entity(kind: Column, value: Column) -> Column:
-    """What makes two values the same entity: numbers without punctuation, addresses in lower case."""
-    return F.when(kind.isin("phone", "card", "ssn"), F.regexp_replace(value, "[^0-9]", "")).when(kind == "email", F.lower(value)).otherwise(value)
+    """What makes two values the same entity: numbers without punctuation, addresses and credentials in lower case."""
+    return F.when(kind.isin("phone", "card", "ssn"), F.regexp_replace(value, "[^0-9]", "")).when(kind.isin("email", "credential"), F.lower(value)).otherwise(value)
 
 
 def _redrawn(value: Column, digest: Column) -> Column:
@@ -143,13 +143,19 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _in_form(value: Column, kind: Column, surrogate: Column) -> Column:
-    """A number's surrogate with the punctuation of the place it stands in."""
+    """The surrogate with the punctuation, for numbers, or the capitals, for credentials, of the place it stands in."""
     def one(c: Column, i: Column) -> Column:
         nth = F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), "[^0-9]", ""))
         return F.when(c.rlike("[0-9]"), F.substring(surrogate, nth, F.lit(1))).otherwise(c)
 
+    def capital(c: Column, i: Column) -> Column:
+        other = F.substring(surrogate, i + 1, F.lit(1))
+        return F.when(c.rlike("[A-F]"), F.upper(other)).otherwise(other)
+
     filled = F.array_join(F.transform(F.split(value, ""), one), "")
-    return F.when(kind.isin("phone", "card", "ssn"), filled).otherwise(surrogate)
+    mixed = F.array_join(F.transform(F.split(value, ""), capital), "")
+    cased = F.when(value == F.lower(value), surrogate).when(value == F.upper(value), F.upper(surrogate)).otherwise(mixed)
+    return F.when(kind.isin("phone", "card", "ssn"), filled).when(kind == "credential", cased).otherwise(surrogate)
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:

@@ -115,3 +115,14 @@ def test_personal_data_is_replaced_alike(texts):
     checksum = sum(card[1::2]) + sum(sum(divmod(2 * c, 10)) for c in card[::2])
     assert len(card) == 16 and checksum % 10 == 0
     assert surrogates.replace_personal_data(texts([]), "key").count() == 0
+
+
+def test_credentials_in_any_capitals(texts):
+    secret = "9233a8ecf7c5b09fe5949719b6b82bc4"  # made up for the test
+    mixed = secret[:16] + secret[16:].upper()
+    rows = [(1, f"token {secret}"), (2, f"TOKEN = \"{secret.upper()}\""), (3, f"Token {mixed}")]
+    got = {g.doc_id: g.text for g in surrogates.replace_personal_data(texts(rows), "key").collect()}
+    new = got[1].removeprefix("token ")
+    assert new != secret and len(new) == 32 and new == new.lower()
+    assert got[2] == f"TOKEN = \"{new.upper()}\""
+    assert got[3].removeprefix("Token ").lower() == new and got[3] != f"Token {new}"
