@@ -80,7 +80,10 @@ def _redrawn(value: Column, digest: Column) -> Column:
 
 
 def _draw(key: str, attempt: int) -> Column:
-    """The surrogate of (kind, entity) at the given attempt."""
+    """The surrogate of (kind, entity) at the given attempt.
+
+    Surnames and e-mail addresses grow with each attempt, so there are always more of them than entities.
+    """
     kind, entity = F.col("kind"), F.col("entity")
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, entity, F.lit(str(attempt))), 256)
     number = _redrawn(entity, digest)
@@ -89,7 +92,7 @@ def _draw(key: str, attempt: int) -> Column:
         return F.conv(F.substring(digest, 2 * k + 1, 2), 16, 10).cast("int")
 
     def syllables(script: list[str]) -> Column:
-        return F.concat(*(F.element_at(F.array(*map(F.lit, script)), byte(k) % len(script) + 1) for k in range(3)))
+        return F.concat(*(F.element_at(F.array(*map(F.lit, script)), byte(k) % len(script) + 1) for k in range(min(3 + attempt, 32))))
 
     latin = syllables("ba ber den dor fal gan hal ken lan mar nor pel ros sel tam vin".split())
     cyrillic = F.concat(syllables("ба вел гор дам жар зим кор лен мир нор пол рад сав тим фед чер".split()),
@@ -100,7 +103,8 @@ def _draw(key: str, attempt: int) -> Column:
     card = F.get(F.filter(whole, lambda c: F.call_function("luhn_check", c) == F.call_function("luhn_check", entity)), F.lit(0))
     own, domain = F.substring_index(entity, "@", 1), F.substring_index(entity, "@", -1)
     last = F.substring_index(domain, ".", -1)
-    email = F.concat(_redrawn(own, digest), F.lit("@"), _redrawn(F.substring_index(domain, ".", 1), F.reverse(digest)),
+    longer = F.translate(F.substring(digest, 1, attempt), "0123456789abcdef", "bcdfghklmnprstvz")
+    email = F.concat(_redrawn(own, digest), longer, F.lit("@"), _redrawn(F.substring_index(domain, ".", 1), F.reverse(digest)),
                      F.lit(".example."), F.when(last.isin("com", "org", "net"), last).otherwise("com"))
     return (
         F.when(kind == "email", email)

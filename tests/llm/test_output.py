@@ -126,3 +126,10 @@ def test_credentials_in_any_capitals(texts):
     assert new != secret and len(new) == 32 and new == new.lower()
     assert got[2] == f"TOKEN = \"{new.upper()}\""
     assert got[3].removeprefix("Token ").lower() == new and got[3] != f"Token {new}"
+
+
+def test_surnames_never_run_out(spark):
+    names = spark.range(5000).selectExpr("'surname' AS kind", "concat('N', translate(id, '0123456789', 'abcdefghij')) AS entity")
+    mails = spark.range(900).selectExpr("'email' AS kind", "concat(char(97 + id div 36), '@', char(97 + id % 36), '.com') AS entity")
+    got = surrogates.draw_surrogates(names.union(mails), "key")
+    assert got.count() == got.select("kind", "surrogate").distinct().count() == 5900
