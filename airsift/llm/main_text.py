@@ -38,6 +38,8 @@ _INLINE = {
     "kbd", "label", "mark", "meta", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
     "time", "tt", "u", "var", "wbr", "br", "link",
 }
+#: Hidden elements that run to the page's end if no end tag follows.
+_RAW = {"script", "style", "title", "textarea"}
 #: A new one of these ends an open one.
 _CLOSES_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
@@ -71,6 +73,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
     stack: list[tuple[str, str]] = []
     parts: list[str] = []
     linked = links = at = 0
+    endless: set[str] = set()
     html = html or ""
 
     def finish() -> None:
@@ -107,8 +110,16 @@ def leaf_blocks(html: str | None) -> list[Block]:
         if tag not in _INLINE and tag not in _HIDDEN:
             finish()
         if tag in _HIDDEN:
+            # Only svg and math can be closed by a slash in their own tag.
+            if tag in endless or tag in {"svg", "math"} and match[3].endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            if end:
+                at = end.end()
+            elif tag in _RAW:
+                at = len(html)
+            else:
+                endless.add(tag)
         elif tag not in _VOID and not match[3].endswith("/"):
             if tag in _CLOSES_ITSELF and stack:
                 inner = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in _INLINE), None)

@@ -102,6 +102,15 @@ def test_blocks_of_broken_markup():
     assert main_text.leaf_blocks(None) == main_text.leaf_blocks("") == []
 
 
+def test_text_after_hidden_elements_stays():
+    def read(html):
+        return " ".join(b.text for b in main_text.leaf_blocks(html))
+
+    assert read('<p>a <svg width="1"/>b</p><p>c <math/>d</p><svg><text>x</text></svg><p>e') == "a b c d e"
+    assert read("<p>a</p><iframe><p>b</p><object><iframe><p>c</p>") == "a b c"
+    assert read("<p>a</p><script/><p>b</p>") == "a"
+
+
 def test_personal_data_is_replaced_alike(texts):
     # made-up addresses, numbers and people for the test
     rows = [(1, "Mail Bob.S@Shop.com, +1 (017) 555-7713"), (2, "bob.s@shop.com or +1 017-555-7713; Alice Miller 10.0.0.1"),
