@@ -1,8 +1,10 @@
 """Replace personal data by keyed surrogates of the same type and form.
 
 Found are e-mail addresses, phone numbers, IPv4 addresses, payment card and
-social security numbers, long hexadecimal credentials, and known given names
-with the surname behind them. The same entity gets the same surrogate in every
+social security numbers, long hexadecimal credentials, and people. People are
+known by a table of given names, with the surname behind them, and by titles and
+phrases that precede a name; what names a person once in a text is replaced
+wherever it stands in that text. The same entity gets the same surrogate in every
 document, whatever its punctuation or capitals, and different entities get
 different ones: surrogates are drawn from a keyed hash, those that meet another
 surrogate or an original are drawn anew.
@@ -12,22 +14,12 @@ All of it is DataFrame operations. Only texts with entities are shuffled.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airsift.llm.given_names import ALSO_WORDS, GIVEN_NAMES
 from airsift.session import materialize
 
-#: Given names by script and gender; a name is replaced by another of its own list.
-GIVEN_NAMES = {
-    ("latin", "female"): "Alice Barbara Charlotte Deborah Emily Hannah Isabella Katherine Margaret Rebecca Susan Victoria".split(),
-    ("latin", "male"): "Albert Benjamin Charles Daniel Edward Frederick George Henry Michael Patrick Robert William".split(),
-    ("cyrillic", "female"): "Анна Екатерина Елена Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "male"): "Алексей Борис Владимир Дмитрий Иван Михаил Николай Сергей".split(),
-}
-
-_GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names)
 _WORD = "[A-Za-z0-9_]"
 #: All are tried in this order where a word starts, those for capitals only at capitals, to keep the search fast.
 PATTERNS = {
@@ -37,10 +29,61 @@ PATTERNS = {
     "ssn": rf"(?<!-)\d{{3}}-\d{{2}}-\d{{4}}(?!{_WORD}|-)",
     "card": rf"\d{{4}}(?: ?\d{{4}} ?\d{{4}} ?|-\d{{4}}-\d{{4}}-)\d{{1,7}}(?!{_WORD})",
     "credential": rf"(?=[A-Fa-f]*\d)(?=\d*[A-Fa-f])(?:[0-9A-Fa-f]{{8}}){{4,16}}(?!{_WORD})",
-    "surname": rf"(?=\p{{Lu}})(?<=(?:{_GIVEN}) )\p{{Lu}}\p{{Ll}}++",
-    "given": rf"(?=\p{{Lu}})(?:{_GIVEN})(?!\p{{L}})",
 }
-_ANY = rf"(?<!{_WORD})(?:{'|'.join(PATTERNS.values())})"
+_NUMBERS = rf"(?<!{_WORD})(?:{'|'.join(PATTERNS.values())})"
+
+_CAPITAL = r"(?:\p{Lu}['’])?+\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)*+"
+_TITLES = (
+    "Mr Mrs Ms Miss Mx Dr Prof Professor Doctor Sir Lord Lady Herr Herrn Frau Monsieur Madame Mademoiselle Mme Mlle "
+    "Señor Señora Señorita Sr Sra Srta Don Doña Господин Госпожа"
+).split()
+#: What precedes a name without being a capitalised word itself.
+_PHRASES = r"(?:name is|Name ist|heiße|appelle|llamo|nombre es|зовут|господин|госпожа|г-н|г-жа|M\.)"
+_PARTICLES = "(?:von|van|zu|zur|der|den|de|del|della|di|da|du|des|la|las|los|le|ter|y|e)"
+#: Capitalised words that are no surname, even behind a given name.
+_NO_SURNAMES = [*_TITLES, *(
+    "A An And Are As At But By For From Has He Her His How I If In Is It Its My No Not Of On Or Our She So That The Their Then There They "
+    "This To Was We What When Where Who Why With You Aber Als Am Auf Aus Bei Das Dem Den Der Des Die Ein Eine Er Es Für Ich Ihr Im Ist Mit "
+    "Nach Sie Und Von Was Wer Wie Wir Zu Au Aux Ce Cette Dans De Du Elle En Est Et Il Ils Je La Le Les Ne Nous On Ou Par Pas Pour Que Qui Sa Son Sur "
+    "Tu Un Une Vous Al Con Del El Ella Ellos Esta Este Las Lo Los Mi No Para Pero Por Se Si Su Una Y Yo В И Из К На Не Но О Он Она Они По С У Что Это Я"
+).split()]
+_NAME = rf"{_CAPITAL}(?:-{_CAPITAL})*+"
+_LED = rf"(?<!\p{{L}})(?:{_PHRASES}|(?:{'|'.join(_TITLES)})\.?) (?=\p{{Lu}})"
+#: Capitalised words in a row, with initials and particles between them.
+_RUN = (
+    rf"(?<![\p{{L}}\d_])(?:{_PHRASES} )?+(?:\p{{Lu}}\. ?)*+{_NAME}"
+    rf"(?:(?:(?<=(?<!\p{{L}})(?:{'|'.join(_TITLES)}))\.)?+ (?:\p{{Lu}}\. ?|{_PARTICLES} )*+{_NAME})*+"
+)
+#: All places that may change: those of ``PATTERNS``, and every capitalised word.
+_ANY = rf"(?<!{_WORD})(?:{'|'.join(PATTERNS.values())}|(?<!\p{{L}}){_CAPITAL}(?!\p{{L}}|[A-Za-z0-9._%+-]*+@))"
+
+
+def given_names(spark: SparkSession) -> DataFrame:
+    """The built-in table of given names: (name, script, gender, also_word)."""
+    groups = [
+        F.struct(F.lit(script).alias("script"), F.lit(gender).alias("gender"), F.lit(word).alias("also_word"), F.lit(" ".join(names.split())).alias("names"))
+        for word, table in ((False, GIVEN_NAMES), (True, ALSO_WORDS)) for (script, gender), names in table.items()
+    ]
+    return spark.range(1).select(F.inline(F.array(*groups))).select(F.explode(F.split("names", " ")).alias("name"), "script", "gender", "also_word")
+
+
+def _people(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """(text_key, kind, value) for the words that name people in ``texts`` (text_key, text)."""
+    plain = F.regexp_replace(F.regexp_replace("run", rf"^{_PHRASES} ", "Mr "), rf"(?<= |^)(?:\p{{Lu}}\. ?|{_PARTICLES} )+", "")
+    runs = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_RUN), F.lit(0)))).alias("run"))
+    runs = runs.select("text_key", F.split(F.translate(plain, ".", ""), " ").alias("words"))
+    words = runs.select("text_key", F.inline(F.transform("words", lambda w, i: F.struct(
+        w.alias("value"), F.get("words", i - 1).alias("before"),
+        F.coalesce(F.get("words", i - 1).isin(_TITLES) | F.get("words", i - 2).isin(_TITLES), F.get("words", i - 1).isin(_TITLES), F.lit(False)).alias("led"),
+        F.coalesce(~F.get("words", i + 1).isin(_NO_SURNAMES), F.lit(False)).alias("followed"),
+    )))).where(~F.col("value").isin(_NO_SURNAMES))
+    words = words.withColumns({"head": F.substring_index("value", "-", 1), "head_before": F.substring_index("before", "-", 1)})
+    own = names.select(F.col("name").alias("head"), F.col("also_word").alias("own_word"))
+    last = names.select(F.col("name").alias("head_before"), F.lit(True).alias("behind_given"))
+    named = words.join(own, "head", "left").join(last, "head_before", "left").where("led OR behind_given OR NOT own_word OR own_word AND followed")
+    parts = named.select("text_key", F.explode(F.split("value", "-")).alias("value")).distinct()
+    given = names.select(F.col("name").alias("value"), F.lit("given").alias("kind"))
+    return parts.join(given, "value", "left").select("text_key", F.coalesce("kind", F.lit("surname")).alias("kind"), "value")
 
 
 def _kind(value: Column) -> Column:
@@ -52,9 +95,7 @@ def _kind(value: Column) -> Column:
         .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn")
         .when(value.rlike(r"^[0-9A-Fa-f]{32,}$"), "credential")
         .when(value.rlike(r"^\d[\d -]+$") & (digits >= 13), "card")
-        .when(value.rlike(r"\d"), "phone")
-        .when(value.isin(_GIVEN.split("|")), "given")
-        .otherwise("surname")
+        .otherwise("phone")
     )
 
 
@@ -119,19 +160,18 @@ def _draw(key: str, attempt: int) -> Column:
     )
 
 
-def _other_names(key: str) -> Column:
-    """Each given name's successor in its list, in keyed order: no two share one, none keeps its own."""
-    pairs = []
-    for names in GIVEN_NAMES.values():
-        order = sorted(names, key=lambda n: hashlib.sha256(f"{key}|{n}".encode()).digest())
-        pairs += [F.lit(x) for name, other in zip(order, order[1:] + order[:1]) for x in (name, other)]
-    return F.create_map(*pairs)[F.col("entity")]
+def _other_names(names: DataFrame, key: str) -> DataFrame:
+    """Each given name's successor among those of its script and gender, in keyed order: no two share one, none keeps its own."""
+    order = Window.partitionBy("script", "gender").orderBy(F.sha2(F.concat_ws("|", F.lit(key), "name"), 256))
+    first = F.first("name").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return names.select(F.col("name").alias("entity"), F.coalesce(F.lead("name").over(order), first).alias("surrogate"))
 
 
-def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
+def draw_surrogates(entities: DataFrame, key: str, names: DataFrame | None = None) -> DataFrame:
     """(kind, entity, surrogate) for distinct (kind, entity): surrogates of a kind differ from each other and from all entities."""
     entities = materialize(entities.select("kind", "entity").distinct(), "entities")
-    settled = entities.where("kind = 'given'").withColumn("surrogate", _other_names(key))
+    names = given_names(entities.sparkSession) if names is None else names
+    settled = entities.where("kind = 'given'").join(_other_names(names, key), "entity").select("kind", "entity", "surrogate")
     left, attempt = entities.where("kind != 'given'"), 0
     originals = entities.withColumnRenamed("entity", "surrogate")
     while True:
@@ -162,30 +202,40 @@ def _in_form(value: Column, kind: Column, surrogate: Column) -> Column:
     return F.when(kind.isin("phone", "card", "ssn"), filled).when(kind == "credential", cased).otherwise(surrogate)
 
 
-def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
+def replace_personal_data(documents: DataFrame, key: str, names: DataFrame | None = None) -> DataFrame:
     """``documents`` with surrogates in ``text``, and ``n_replaced``, the number of places changed.
 
     ``key`` is the secret that the surrogates depend on. Null texts stay null,
     texts without entities stay as they are, both with 0 places; repeated rows
     are changed alike. A column ``n_replaced`` in ``documents`` is replaced.
+    ``names`` replaces the built-in table of given names, and has its columns
+    and each name once.
     """
     documents = documents.drop("n_replaced")
-    names, text = documents.columns, F.col("text")
-    has = F.coalesce(text.rlike(_ANY), F.lit(False))
-    found = (
-        documents.where(has).select(F.md5(text).alias("text_key"), F.posexplode(F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))).alias("at", "value"))
-        .withColumn("kind", _kind(F.col("value"))).withColumn("entity", _entity(F.col("kind"), F.col("value")))
-    )
-    found = materialize(found, "places")
+    columns, text = documents.columns, F.col("text")
+    names = given_names(documents.sparkSession) if names is None else names
+    texts = documents.where("text IS NOT NULL").select(F.md5(text).alias("text_key"), "text")
+    numbers = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(_NUMBERS), F.lit(0)))).alias("value"))
+    found = numbers.select("text_key", _kind(F.col("value")).alias("kind"), "value").unionByName(_people(texts, names))
+    found = materialize(found.withColumn("entity", _entity(F.col("kind"), F.col("value"))), "places")
     new = _in_form(F.col("value"), F.col("kind"), F.col("surrogate"))
     changes = (
-        found.join(draw_surrogates(found, key), ["kind", "entity"])
-        .groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("at", new.alias("new")))).alias("new"))
+        found.join(draw_surrogates(found, key, names), ["kind", "entity"])
+        .groupBy("text_key").agg(F.map_from_entries(F.collect_set(F.struct("value", new.alias("new")))).alias("new"))
     )
-    between = F.split(text, _ANY, -1)
-    changed = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(F.col("new"), i)["new"], F.lit("")))), "")
-    with_changes = documents.where(has).withColumn("text_key", F.md5(text)).join(changes, "text_key")
-    with_changes = with_changes.withColumns({"text": changed, "n_replaced": F.size("new")}).select(*names, "n_replaced")
+    # People are found by a given name or by what precedes them, so other texts need no join.
+    given = found.where("kind = 'given'").agg(F.collect_set("value")).scalar()
+    capitals = F.regexp_extract_all(text, F.lit(_CAPITAL), F.lit(0))
+    has = F.coalesce(text.rlike(_NUMBERS) | text.rlike(_LED) | F.arrays_overlap(capitals, given), F.lit(False))
+    between, places = F.split(text, _ANY, -1), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))
+    with_changes = documents.where(has).withColumn("text_key", F.md5(text)).join(changes, "text_key", "left")
+    with_changes = with_changes.withColumn("places", F.when(F.col("new").isNotNull(), places))
+    filled = F.transform("places", lambda p: F.coalesce(F.try_element_at("new", p), p))
+    changed = F.array_join(F.zip_with(between, filled, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    count = F.size(F.filter("places", lambda p: F.try_element_at("new", p).isNotNull()))
+    with_changes = with_changes.withColumns({
+        "n_replaced": F.when(F.col("new").isNull(), 0).otherwise(count), "text": F.when(F.col("new").isNull(), text).otherwise(changed),
+    }).select(*columns, "n_replaced")
     return documents.where(~has).withColumn("n_replaced", F.lit(0)).unionByName(with_changes)
 
 

@@ -142,3 +142,16 @@ def test_surnames_never_run_out(spark):
     mails = spark.range(900).selectExpr("'email' AS kind", "concat(char(97 + id div 36), '@', char(97 + id % 36), '.com') AS entity")
     got = surrogates.draw_surrogates(names.union(mails), "key")
     assert got.count() == got.select("kind", "surrogate").distinct().count() == 5900
+
+
+def test_people_of_several_languages(texts):
+    # made-up people for the test
+    rows = [(1, "Yesterday Jürgen Müller-Lahn came. The train of Müller was late."), (2, "Then Mr. Okonkwo and Mme Duvalier left; Okonkwo's bag stayed."),
+            (3, "Je m'appelle Zinédine Duvalier. Jean-Pierre O'Brien, Inés de la Cruz"), (4, "Will this work? The Rose is red."), (5, "Пришла Ирина Белова, а Белова молчала")]
+    got = {g.doc_id: g for g in surrogates.replace_personal_data(texts(rows), "key").collect()}
+    left = " ".join(got[k].text for k in (1, 2, 3, 5))
+    for name in "Jürgen Müller Lahn Okonkwo Duvalier Zinédine Jean Pierre O'Brien Inés Cruz Ирина Белова".split():
+        assert name not in left, name
+    words = got[1].text.split()
+    assert words[0] == "Yesterday" and words[2].split("-")[0] == words[7] and got[1].n_replaced == 4
+    assert got[4].text == rows[3][1] and got[4].n_replaced == 0
