@@ -2,14 +2,14 @@
 
 Two Markov models of variable order read a url's characters, one learned from
 accepted urls and one from rejected ones. Each estimates the next character
-from the two before it, smoothed with the estimates from one and from none. A
-url's score is the mean over its characters of the difference in
-log-likelihood; the threshold is calibrated on labelled urls that the models
-haven't seen.
-
-Characters fall into 32 classes, so a model is a table of 32 ** 3 numbers
-whatever the input's size. It is applied as a constant array, row by row,
-without joins.
+from up to six before it, smoothed with the estimates from fewer; where a
+context was never seen, the shorter one decides alone. A url's score is the mean
+over its characters of the difference in log-likelihood; the threshold is
+calibrated on labelled urls that the models haven't seen.
+
+Characters are taken as they are, whatever their script, but for capitals. The
+models are tables of character sequences that grow with the urls, and are
+applied by joins.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airsift.session import materialize
+
 #: (host, path, verdict).
 RULES = [
     ("com", "/", "allow"),
@@ -27,8 +29,8 @@ RULES = [
 ]
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Classes 1 to 31; digits count as 0, and class 0 is any other character or the start.
-_CLASSES = _LOWER + "./-_0"
+#: Characters that the longest context has.
+_CONTEXT = 6
 #: Weight of the shorter context, in characters seen.
 _SMOOTHING = 4.0
 
@@ -50,35 +52,31 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str, str]] =
     return F.coalesce(*fits)
 
 
-def _triples(text: Column) -> Column:
-    """For every character, a number made of its class and those of the two before it."""
-    plain = F.translate(F.lower(text), "123456789", "000000000")
-    classes = F.transform(F.filter(F.split(plain, ""), lambda c: c != ""), lambda c: F.position(c, F.lit(_CLASSES)))
-    padded = F.concat(F.array(F.lit(0), F.lit(0)), classes)
-    return F.transform(classes, lambda c, i: c + 32 * F.get(padded, i + 1) + 1024 * F.get(padded, i))
+def _sequences(text: Column) -> Column:
+    """For every character, it and the ``_CONTEXT`` before it; line feeds stand before the start."""
+    padded = F.concat(F.lit("\n" * _CONTEXT), F.lower(text))
+    return F.transform(F.sequence(F.lit(1), F.length(padded) - _CONTEXT), lambda i: F.substring(padded, i, F.lit(_CONTEXT + 1)))
 
 
-def ratio_model(urls: DataFrame) -> DataFrame:
-    """One row, one column: the log-likelihood difference for each of the 32 ** 3 triples, as an array.
+def ratio_model(sequences: DataFrame) -> DataFrame:
+    """(sequence, ratio): the log-likelihood difference of each sequence's last character.
 
-    ``urls`` has ``text`` and ``accepted`` (boolean).
+    ``sequences`` has each ``sequence`` once, and how often accepted (``good``)
+    and rejected (``bad``) urls have it, which may be never.
     """
-    counts = urls.select("accepted", F.explode(_triples(F.col("text"))).alias("triple")).groupBy("triple").agg(
-        F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad"))
-    grid = urls.sparkSession.range(32**3).select(F.col("id").cast("int").alias("triple")).join(counts, "triple", "left").fillna(0)
-    grid = grid.withColumns({"a": F.expr("triple div 1024"), "b": F.expr("triple div 32 % 32"), "c": F.expr("triple % 32")})
-
-    def smoothed(n: str) -> Column:
-        def seen(*by: str) -> Column:
-            return F.sum(n).over(Window.partitionBy(*by))
+    def ending(length: int) -> DataFrame:
+        return sequences.groupBy(F.right("sequence", F.lit(length)).alias("sequence")).agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
 
-        none = (seen("c") + 1) / (seen() + 32)
-        one = (seen("b", "c") + _SMOOTHING * none) / (seen("b") + _SMOOTHING)
-        return (F.col(n) + _SMOOTHING * one) / (seen("a", "b") + _SMOOTHING)
-
-    ratios = grid.select("triple", F.log(smoothed("good") / smoothed("bad")).alias("ratio"))
-    in_order = F.array_sort(F.collect_list(F.struct("triple", "ratio")))
-    return ratios.agg(F.transform(in_order, lambda x: x["ratio"]).alias("model"))
+    total = ending(1).agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"), F.count("*").alias("characters"))
+    model = ending(1).crossJoin(F.broadcast(total)).select(
+        "sequence", *(((F.col(n) + 1) / (F.col(f"all_{n}") + F.col("characters"))).alias(f"p_{n}") for n in ("good", "bad")))
+    for length in range(2, _CONTEXT + 2):
+        context = Window.partitionBy(F.left("sequence", F.lit(length - 1)))
+        counts = ending(length).withColumns({f"all_{n}": F.sum(n).over(context) for n in ("good", "bad")})
+        shorter = model.withColumnRenamed("sequence", "shorter")
+        model = counts.withColumn("shorter", F.right("sequence", F.lit(length - 1))).join(shorter, "shorter").select(
+            "sequence", *(((F.col(n) + _SMOOTHING * F.col(f"p_{n}")) / (F.col(f"all_{n}") + _SMOOTHING)).alias(f"p_{n}") for n in ("good", "bad")))
+    return model.select("sequence", F.log(F.col("p_good") / F.col("p_bad")).alias("ratio"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -92,26 +90,31 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     host, path = url_parts(F.col("url"))
     parts = pages.drop("host", "path", "rule", "score", "verdict").withColumns({"host": host, "path": path})
     ruled = parts.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
-    labelled = ruled.where("fit is not null").select(
-        F.concat("host", "path").alias("text"), (F.col("fit.verdict") == "allow").alias("accepted"))
-    kept_back = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
-    model = ratio_model(labelled.where(~kept_back)).scalar()
-
-    def score(text: Column) -> Column:
-        triples = _triples(text)
-        total = F.aggregate(triples, F.lit(0.0), lambda so_far, t: so_far + F.get(F.col("model"), t))
-        return F.coalesce(total / F.nullif(F.size(triples), F.lit(0)), F.lit(0.0))
-
-    seen = labelled.where(kept_back).withColumn("model", model).select("accepted", score(F.col("text")).alias("score"))
-
-    def part(what, accepted: bool) -> Column:
-        return what(F.when(F.col("accepted") == accepted, F.col("score")))
-
+    ruled = ruled.withColumn("url_text", F.concat("host", "path"))
+    # A text's host and path, and so its label, are always the same.
+    texts = ruled.where("url_text != ''").groupBy("url_text").agg(F.count("*").alias("n"), F.first(F.col("fit.verdict") == "allow").alias("accepted"))
+    kept_back = F.pmod(F.xxhash64("url_text"), F.lit(4)) == 0
+    texts = materialize(texts.withColumns({"kept_back": kept_back, "text_id": F.monotonically_increasing_id()}), "urls")
+    places = texts.withColumn("sequence", F.explode(_sequences(F.col("url_text"))))
+    sequences = places.groupBy("sequence").agg(*(
+        F.sum(F.when((F.col("accepted") == accepted) & ~F.col("kept_back"), F.col("n")).otherwise(0)).alias(name)
+        for name, accepted in (("good", True), ("bad", False))))
+    model = ratio_model(materialize(sequences, "sequences"))
+    scores = places.select("text_id", "sequence").join(model, "sequence").groupBy("text_id").agg(F.avg("ratio").alias("score"))
+    scores = materialize(texts.join(scores, "text_id").drop("text_id"), "url-scores")
+
+    def moments(accepted: bool) -> tuple[Column, Column]:
+        """Mean and standard deviation over the rows of urls kept back."""
+        n = F.when(F.col("accepted") == accepted, F.col("n"))
+        mean = F.sum(n * F.col("score")) / F.sum(n)
+        return mean, F.sqrt(F.greatest(F.sum(n * F.col("score") ** 2) / F.sum(n) - mean**2, F.lit(0.0)))
+
+    (good, good_spread), (bad, bad_spread) = moments(True), moments(False)
     # The same number of standard deviations from either mean.
-    spread = part(F.stddev_pop, True) + part(F.stddev_pop, False) + 1e-9
-    middle = (part(F.avg, True) * (part(F.stddev_pop, False) + 5e-10) + part(F.avg, False) * (part(F.stddev_pop, True) + 5e-10)) / spread
-    threshold = seen.agg(F.coalesce(middle, F.lit(0.0)).alias("threshold")).scalar()
-    scored = ruled.withColumn("model", model).withColumn("score", score(F.concat("host", "path"))).drop("model")
+    middle = (good * (bad_spread + 5e-10) + bad * (good_spread + 5e-10)) / (good_spread + bad_spread + 1e-9)
+    threshold = scores.where("kept_back").agg(F.coalesce(middle, F.lit(0.0)).alias("threshold")).scalar()
+    scored = ruled.where("url_text != ''").join(scores.select("url_text", "score"), "url_text")
+    scored = scored.unionByName(ruled.where("url_text = ''").withColumn("score", F.lit(0.0))).drop("url_text")
     other = F.when(F.col("score") >= threshold, "allow").otherwise("block")
     return scored.withColumns({"rule": F.col("fit.rule"), "verdict": F.coalesce("fit.verdict", other)}).drop("fit")
 

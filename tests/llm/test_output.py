@@ -96,6 +96,14 @@ def test_url_rules_and_models(spark):
     assert (got[905].verdict, got[906].verdict) == ("allow", "block")
 
 
+def test_urls_of_any_script_are_learned(spark):
+    rows = [(k, f"http://a{k}.com/погода{k}") for k in range(100)] + [(k + 100, f"http://a{k}.net/es/казино{k}") for k in range(100)]
+    rows += [(901, "http://b.org/погода7"), (902, "http://b.org/казино7")]
+    got = {g.page_id: g for g in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert len(got) == 202 and got[901].score > got[902].score
+    assert (got[901].verdict, got[902].verdict) == ("allow", "block")
+
+
 def test_blocks_of_broken_markup():
     html = '<title>t</title><p>a&amp;b <b>c<br>d<p>e<script>x("</p>")</script></div><!-- <p>no --><a href="?a>b">link</a><p'
     assert [b.text for b in main_text.leaf_blocks(html)] == ["a&b c d", "elink"]
