@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airsift.functions.columns import finite_or_null
@@ -113,3 +113,60 @@ def current_readings(readings: DataFrame) -> DataFrame:
         *SERIES, "ts", F.col("_last.value").alias("value"), F.col("_last.seq").alias("seq"),
         F.col("_last.received_at").alias("received_at"), "superseded",
     )
+
+
+def compare_readings(sent: DataFrame, archive: DataFrame) -> DataFrame:
+    """``sent`` with ``archived_value`` and ``status``: is a reading new to the archive, the same there, or different?
+
+    ``archive`` has one row per series and time (see ``current_readings``).
+    Two missing values are the same. Repeated readings are compared each time.
+    """
+    known = archive.select(*SERIES, "ts", F.col("value").alias("archived_value"), F.lit(True).alias("_known"))
+    status = (
+        F.when(F.col("_known").isNull(), "new")
+        .when(F.col("value").eqNullSafe(F.col("archived_value")), "same")
+        .otherwise("different")
+    )
+    return sent.join(known, [*SERIES, "ts"], "left").withColumn("status", status).drop("_known")
+
+
+def outages(readings: DataFrame, hours: float = 24) -> DataFrame:
+    """Stretches of more than ``hours`` between two successive valid readings of a series.
+
+    ``missing_ts`` counts the times in between that arrived without a value.
+    Repeated rows change nothing. A long series is cut into UTC months that are
+    searched by themselves; only the first and last valid time of each month
+    meet in one window.
+    """
+    times = (
+        readings.groupBy(*SERIES, "ts").agg((F.count("value") > 0).alias("_valid"))
+        .withColumn("_month", F.date_trunc("month", "ts"))
+    )
+    valid, month = F.when(F.col("_valid"), F.col("ts")), [*SERIES, "_month"]
+    before = Window.partitionBy(*month).orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    in_month = times.withColumns({
+        "last_valid": F.last(valid, ignorenulls=True).over(before),
+        "_silent": F.count_if(~F.col("_valid")).over(before),
+    })
+    # Silent times since the month began, at its valid times; what lies between two of them is the difference.
+    at_valid = in_month.where("_valid").withColumn(
+        "_silent_before", F.lag("_silent").over(Window.partitionBy(*month).orderBy("ts")))
+    inside = at_valid.where("last_valid is not null").select(
+        *SERIES, "last_valid", F.col("ts").alias("next_valid"), (F.col("_silent") - F.col("_silent_before")).alias("missing_ts"))
+
+    months = in_month.groupBy(*month).agg(
+        F.min(valid).alias("_first"), F.max(valid).alias("_last"), F.count_if(~F.col("_valid")).alias("_all"),
+        F.min(F.when(F.col("_valid"), F.col("_silent"))).alias("_head"), F.max(F.when(F.col("_valid"), F.col("_silent"))).alias("_upto"))
+    earlier = Window.partitionBy(*SERIES).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    # Silent times of the series before each month, and before the last valid time of the months before.
+    months = months.withColumn("_before", F.coalesce(F.sum("_all").over(earlier), F.lit(0)))
+    months = months.withColumns({
+        "last_valid": F.max("_last").over(earlier),
+        "_silent_then": F.max(F.when(F.col("_last").isNotNull(), F.col("_before") + F.col("_upto"))).over(earlier),
+    })
+    across = months.where("_first is not null and last_valid is not null").select(
+        *SERIES, "last_valid", F.col("_first").alias("next_valid"),
+        (F.col("_before") + F.col("_head") - F.col("_silent_then")).alias("missing_ts"))
+    apart = (F.unix_micros("next_valid") - F.unix_micros("last_valid")) / 3.6e9
+    return inside.unionByName(across).withColumn("hours", apart).where(F.col("hours") > hours).select(
+        *SERIES, "last_valid", "next_valid", "hours", "missing_ts")

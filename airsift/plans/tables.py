@@ -62,3 +62,8 @@ def corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(new_output_dir(spark, "corrected"), "readings")
     qa.current_readings(readings(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def series_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of more than 24 hours without a valid reading, which 24-reading means silently bridge."""
+    return qa.outages(readings(spark, data_dir))

@@ -31,10 +31,3 @@ def clean_readings(readings: DataFrame) -> DataFrame:
 def load_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-parameter exceedance limits: parameter, limit_1h, limit_24h, unit."""
     return load_table(spark, data_dir, "parameter_limits")
-
-
-def with_tie_breaker(readings: DataFrame) -> DataFrame:
-    """Make sure a ``seq`` column orders equal timestamps; value order stands in without one."""
-    if "seq" in readings.columns:
-        return readings
-    return readings.withColumn("seq", F.lit(0).cast("long"))

@@ -3,14 +3,16 @@
 A workbook is a zip of XML parts. The only per-file Python is in ``_cells``:
 it opens the zip, follows the workbook's own sheet listing to the first
 sheet's part, and streams that sheet's cells and the shared-string table as
-rows. Resolving shared strings, naming columns from row 1, guessing roles,
-voting the time format and pivoting cells into readings are Spark joins and
-aggregates. One file is one task, as a zip cannot be split.
+rows, in batches of fixed size. Resolving shared strings, naming columns from
+row 1, guessing roles, pairing date and time cells, voting the time format and
+pivoting cells into readings are Spark joins and aggregates. One file is one
+task, as a zip cannot be split.
 """
 
 from __future__ import annotations
 
 import io
+import itertools
 import posixpath
 import re
 import sys
@@ -20,12 +22,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airsift.functions.columns import finite_or_null, null_token_to_null, parse_number
 from airsift.session import materialize
-from airsift.sources.uploads import ROLE_PATTERNS, guess_role, parsed_times
+from airsift.sources.uploads import ROLE_PATTERNS, combined_time, guess_role, parsed_times
 
 CELL_SCHEMA = "path string, kind string, row_no int, col_no int, cell_type string, text string"
 
@@ -35,6 +37,9 @@ _REF = re.compile(r"([A-Z]+)([0-9]+)")
 # Days from the spreadsheet epoch (1899-12-30) to 1970-01-01.
 EPOCH_OFFSET_DAYS = 25569
 
+# Cells and strings handed to Spark together.
+BATCH_ROWS = 20_000
+
 # Ship the cell reader to Python workers by value, so executors need not have
 # this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,23 +84,30 @@ def _text_of(el) -> str:
     return "".join(_text_of(child) for child in el if _local(child.tag) != "rPh")
 
 
+def _elements(part, name: str, parent: str) -> Iterator[ET.Element]:
+    """The elements called ``name`` in ``parent``; each is forgotten once the next is asked for."""
+    holder = None
+    for event, el in ET.iterparse(part, events=("start", "end")):
+        if event == "start" and _local(el.tag) == parent:
+            holder = el
+        elif event == "end" and _local(el.tag) == name and holder is not None:
+            yield el
+            holder.clear()
+
+
 def _file_rows(path: str, content: bytes) -> Iterator[tuple]:
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         sheet, strings = _first_sheet_part(z)
         if strings:
             with z.open(strings) as fh:
-                idx = 0
-                for _, el in ET.iterparse(fh):
-                    if _local(el.tag) == "si":
-                        yield (path, "string", idx, None, None, _text_of(el))
-                        idx += 1
-                        el.clear()
+                for idx, el in enumerate(_elements(fh, "si", "sst")):
+                    yield (path, "string", idx, None, None, _text_of(el))
         with z.open(sheet) as fh:
-            for _, el in ET.iterparse(fh):
-                if _local(el.tag) != "c":
-                    continue
-                m = _REF.match(el.get("r", ""))
-                if m:
+            for row in _elements(fh, "row", "sheetData"):
+                for el in row:
+                    m = _REF.match(el.get("r", ""))
+                    if not m:
+                        continue
                     ctype = el.get("t", "n")
                     if ctype == "inlineStr":
                         text = _text_of(el)
@@ -103,19 +115,23 @@ def _file_rows(path: str, content: bytes) -> Iterator[tuple]:
                         v = next((c for c in el if _local(c.tag) == "v"), None)
                         text = v.text if v is not None else None
                     yield (path, "cell", int(m.group(2)), _col_number(m.group(1)), ctype, text)
-                el.clear()
+
+
+def _sound_rows(path: str, content: bytes) -> Iterator[tuple]:
+    """The file's rows; if it breaks off, one more that says why."""
+    try:
+        yield from _file_rows(path, content)
+    except Exception as error:  # a damaged file fails in many ways, and must not stop the others
+        yield (path, "unreadable", None, None, None, f"{type(error).__name__}: {error}")
 
 
 def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["path", "kind", "row_no", "col_no", "cell_type", "text"]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            try:
-                rows = list(_file_rows(path, bytes(content)))
-            except Exception as error:  # a damaged file fails in many ways, and must not stop the others
-                rows = [(path, "unreadable", None, None, None, f"{type(error).__name__}: {error}")]
-            if rows:
-                yield pd.DataFrame(rows, columns=cols).astype({"row_no": "Int32", "col_no": "Int32"})
+            rows = _sound_rows(path, bytes(content))
+            while chunk := list(itertools.islice(rows, BATCH_ROWS)):
+                yield pd.DataFrame(chunk, columns=cols).astype({"row_no": "Int32", "col_no": "Int32"})
 
 
 def workbook_parts(workbooks: DataFrame) -> DataFrame:
@@ -133,7 +149,11 @@ def unreadable_workbooks(parts: DataFrame) -> DataFrame:
 
 
 def _resolved_cells(raw: DataFrame) -> DataFrame:
-    """Cells with shared strings resolved: path, row_no, col_no, text, numeric."""
+    """Cells with shared strings resolved: path, row_no, col_no, text, numeric.
+
+    What was read of a workbook before it broke off is left out.
+    """
+    raw = raw.join(unreadable_workbooks(raw), "path", "left_anti")
     strings = raw.where(F.col("kind") == "string").select("path", F.col("row_no").alias("_idx"), F.col("text").alias("_s"))
     cells = raw.where(F.col("kind") == "cell")
     shared = F.col("cell_type") == "s"
@@ -149,7 +169,10 @@ def _resolved_cells(raw: DataFrame) -> DataFrame:
 
 
 def _guessed_columns(cells: DataFrame) -> DataFrame:
-    """Per workbook, the numbers of the columns that play each role, guessed from the names in row 1."""
+    """Per workbook, the numbers of the columns that play each role, guessed from the names in row 1.
+
+    ``_day`` and ``_clock`` are the last columns named just "date" and "time", in any case.
+    """
     header = cells.where(F.col("row_no") == 1).groupBy("path").agg(
         F.array_sort(F.collect_list(F.struct("col_no", F.coalesce("text", F.lit("")).alias("name")))).alias("_h")
     )
@@ -157,16 +180,34 @@ def _guessed_columns(cells: DataFrame) -> DataFrame:
     for role, patterns in ROLE_PATTERNS.items():
         at = F.array_position(F.col("columns"), guess_role(F.col("columns"), patterns)).cast("int")
         roles = roles.withColumn(f"_{role}", F.try_element_at(F.col("_h"), at)["col_no"])
+    for role, name in (("day", "date"), ("clock", "time")):
+        named = F.filter("_h", lambda h: F.lower(h["name"]) == name)
+        roles = roles.withColumn(f"_{role}", F.try_element_at(named, F.lit(-1))["col_no"])
     return roles.drop("_h", "columns")
 
 
+def _day_text(number: Column) -> Column:
+    """The date that a day number stands for."""
+    return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), (F.floor(number) - EPOCH_OFFSET_DAYS).cast("int")), "yyyy-MM-dd")
+
+
+def _clock_text(number: Column) -> Column:
+    """The time of day that a fraction of a day stands for, to the second."""
+    seconds = F.round(number * 86_400).cast("long")
+    return F.format_string("%02d:%02d:%02d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60)
+
+
 def workbook_readings(parts: DataFrame, header: bool = True) -> DataFrame:
     """Typed readings from ``workbook_parts``: path, row_no, site, parameter, ts, value.
 
     Row 1 names the columns and roles are guessed from those names. Without a
-    ``header``, row 1 is data and columns A to D are site, parameter, time and value. A numeric
-    time cell counts days since 1899-12-30 (UTC), rounded to the millisecond;
-    time text uses the format that parses more than half of the column's text
+    ``header``, row 1 is data and columns A to D are site, parameter, time and value.
+
+    If a sheet has a column named date and one named time, each row's pair of
+    cells is read as one text, and tried in the known formats, month-first before day-first. If
+    more than half of the sheet's rows then have a time, that is ``ts``. Otherwise it is the time column's: a numeric
+    cell counts days since 1899-12-30 (UTC), rounded to the millisecond; text
+    uses the format that parses more than half of the column's text
     cells, the first such in the known order. Rows without a parsable time
     are dropped.
     """
@@ -175,32 +216,46 @@ def workbook_readings(parts: DataFrame, header: bool = True) -> DataFrame:
         data = cells.where(F.col("row_no") > 1).join(_guessed_columns(cells), "path")
     else:
         data = cells.withColumns({f"_{role}": F.lit(at) for at, role in enumerate(ROLE_PATTERNS, start=1)})
+        data = data.withColumns({"_day": F.lit(None).cast("int"), "_clock": F.lit(None).cast("int")})
     text = null_token_to_null(F.col("text"))
+    number = F.when(F.col("numeric"), F.col("text").try_cast("double"))
 
-    def pick(role: str, c):
+    def pick(role: str, c: Column) -> Column:
         return F.max(F.when(F.col("col_no") == F.col(f"_{role}"), c))
 
+    def read(number_text: Column) -> Column:
+        return F.when(F.col("numeric"), number_text).otherwise(F.trim(text))
+
     rows = data.groupBy("path", "row_no").agg(
         pick("site", text).alias("site"),
         pick("parameter", text).alias("parameter"),
-        pick("time", F.when(F.col("numeric"), F.col("text").try_cast("double"))).alias("_tnum"),
+        pick("time", number).alias("_tnum"),
         pick("time", F.when(~F.col("numeric"), text)).alias("_ttext"),
         pick("time", F.when(~F.col("numeric"), F.col("text"))).alias("_traw"),
-        pick("value", F.when(F.col("numeric"), finite_or_null(F.col("text").try_cast("double")))).alias("_vnum"),
+        pick("value", finite_or_null(number)).alias("_vnum"),
         pick("value", F.when(~F.col("numeric"), parse_number(text))).alias("_vtext"),
+        F.max(F.col("_day").isNotNull() & F.col("_clock").isNotNull()).alias("_paired"),
+        pick("day", read(_day_text(number))).alias("_day"),
+        pick("clock", read(_clock_text(number))).alias("_clock"),
+    )
+    pair = F.when(F.col("_paired"), F.concat(F.coalesce("_day", F.lit("nan")), F.lit(" "), F.coalesce("_clock", F.lit("nan"))))
+    rows = (
+        rows.withColumn("_pair", pair)
+        .withColumns({"_pair_times": parsed_times(F.col("_pair")), "_times": parsed_times(F.col("_ttext"))})
+        .withColumn("_pair_ts", combined_time(F.col("_pair_times")))
     )
-    vote = rows.where(F.col("_traw").isNotNull()).withColumn("_ok", parsed_times(F.col("_ttext"))).groupBy("path").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.count(F.col("_ok")[k]).alias(f"_k{k}") for k in range(10)]
+    vote = rows.groupBy("path").agg(
+        (2 * F.count("_pair_ts") > F.count(F.lit(1))).alias("_combined"), F.count("_traw").alias("_n"),
+        *[F.count(F.col("_times")[k]).alias(f"_k{k}") for k in range(10)],
     )
-    rates = F.array(*[F.col(f"_k{k}") / F.col("_n") > F.lit(0.5) for k in range(10)])
-    vote = vote.select("path", F.array_position(rates, F.lit(True)).cast("int").alias("_fmt"))
-    rows = rows.join(vote, "path", "left")
+    most = F.array(*[2 * F.col(f"_k{k}") > F.col("_n") for k in range(10)])
+    vote = vote.select("path", "_combined", F.array_position(most, F.lit(True)).cast("int").alias("_fmt"))
     serial = F.timestamp_millis(
         F.round((F.col("_tnum") - F.lit(float(EPOCH_OFFSET_DAYS))) * F.lit(86_400_000.0)).cast("long")
     )
-    from_text = F.when(F.col("_fmt") > 0, F.try_element_at(parsed_times(F.col("_ttext")), F.col("_fmt")))
-    ts = F.when(F.col("_tnum").isNotNull(), serial).otherwise(from_text)
-    out = rows.select(
+    from_text = F.when(F.col("_fmt") > 0, F.try_element_at(F.col("_times"), F.col("_fmt")))
+    ts = F.when(F.col("_combined"), F.col("_pair_ts")).when(F.col("_tnum").isNotNull(), serial).otherwise(from_text)
+    out = rows.join(vote, "path").select(
         "path",
         F.col("row_no").cast("int"),
         F.coalesce("site", F.lit("nan")).alias("site"),
