@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airsift.functions.columns import minute_text, shortest_text
+from airsift.session import materialize
+from airsift.sources.tables import name_single_part
 
 
 def write_datasets(tables: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> dict[str, str]:
@@ -49,24 +54,31 @@ def export_frame(selection: DataFrame) -> DataFrame:
     )
 
 
+def _joined_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of lines as one text, numbered by partition and batch."""
+    part = TaskContext.get().partitionId()
+    for number, batch in enumerate(batches):
+        if len(batch):
+            text = "\n".join(batch["line"].to_pylist())
+            yield pa.RecordBatch.from_pydict({"part": [part], "number": [number], "text": [text]})
+
+
 def write_single_csv(df: DataFrame, out_dir: str) -> str:
     """Write a sorted frame as one CSV file with a header; returns the folder.
 
-    The sort runs in parallel (range partitioning); a single file needs a
-    single writer, which streams the sorted partitions in order.
+    All tasks sort and format their rows and write them as texts of many
+    lines. The one task that a single file needs puts these texts in order and
+    copies them.
     """
-    (
-        df.coalesce(1)
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(out_dir)
-    )
+    spark = df.sparkSession
+    style = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
+             "ignoreTrailingWhiteSpace": "false"}
+    lines = df.select(F.to_csv(F.struct(*df.columns), style).alias("line"))
+    texts = materialize(lines.mapInArrow(_joined_lines, "part long, number long, text string"), "csv_lines")
+    header = spark.range(1).select(F.lit(-1).cast("long").alias("part"), F.lit(0).cast("long").alias("number"), F.lit(",".join(df.columns)).alias("text"))
+    ordered = texts.unionByName(header).coalesce(1).sortWithinPartitions("part", "number")
+    ordered.select("text").write.mode("errorifexists").text(out_dir)
+    name_single_part(spark, out_dir, "rows.csv")
     return out_dir
 
 

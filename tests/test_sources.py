@@ -107,6 +107,63 @@ def test_export_file_parses_with_csv_module(spark, tmp_path):
     assert len(parsed) - 1 == df.count()
 
 
+def test_export_keeps_the_order_of_many_parts(spark, tmp_path):
+    n = 60_000
+    rows = spark.range(n).selectExpr("format_string('%06d', id) Sitename", "if(id % 7 = 0, null, 'a, \"b\"') note").repartition(20).orderBy("Sitename")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        report.write_single_csv(rows, str(tmp_path / "long"))
+        report.write_single_csv(rows.limit(0), str(tmp_path / "none"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with open(tmp_path / "long" / "rows.csv", newline="") as fh:
+        assert list(csv.reader(fh)) == [["Sitename", "note"], *[[f"{k:06d}", "" if k % 7 == 0 else 'a, "b"'] for k in range(n)]]
+    assert (tmp_path / "none" / "rows.csv").read_text() == "Sitename,note\n"
+
+
+def logger_workbook(header, rows):
+    """A workbook of text cells, but for numbers; made up for the test."""
+    def cells(r, values):
+        return (r, [(f"{'ABCDEF'[k]}{r}", "n" if isinstance(v, float) else "inlineStr", v) for k, v in enumerate(values) if v is not None])
+
+    return xlsx([cells(r, values) for r, values in enumerate([header, *rows], start=1)], [])
+
+
+def test_date_and_time_cells_are_paired_where_most_parse(spark):
+    header = ["Monitor", "DATE", "TIME", "Variable", "Timestamp", "Value"]
+    paired = [["A", 45358.0, 0.75, "NO2", "2030-01-01 00:00", 1.0], ["A", "07/03/2024 ", "14:00", "NO2", None, 2.0],
+              ["A", "2024-03-08", 0.5, "NO2", None, "NA"], ["A", "TBD", 0.5, "NO2", "2030-01-01 00:00", 4.0]]
+    shifts = [["B", 45358.0, "morning", "NO2", "2024-03-07 06:00:00", 5.0], ["B", 45359.0, 0.25, "NO2", "2024-03-08 06:00:00", 6.0]]
+    files = spark.createDataFrame([("a", logger_workbook(header, paired)), ("b", logger_workbook(header, shifts))], "path string, content binary")
+    got = {(r.path, r.row_no): (r.ts, r.value) for r in workbook_readings(workbook_parts(files)).collect()}
+    assert got == {
+        ("a", 2): (dt.datetime(2024, 3, 7, 18), 1.0), ("a", 3): (dt.datetime(2024, 7, 3, 14), 2.0), ("a", 4): (dt.datetime(2024, 3, 8, 12), None),
+        ("b", 2): (dt.datetime(2024, 3, 7, 6), 5.0), ("b", 3): (dt.datetime(2024, 3, 8, 6), 6.0),
+    }
+
+
+def test_a_long_sheet_is_read_within_fixed_memory():
+    import tracemalloc
+
+    from airsift.sources import workbooks
+
+    content = logger_workbook(["Site", "Value"], [["A", 1.5]] * 150_000)
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0]
+    cells = sum(1 for _ in workbooks._file_rows("a", content))
+    peak = tracemalloc.get_traced_memory()[1] - before
+    tracemalloc.stop()
+    assert cells == 300_002 and peak < 3_000_000
+
+
+def test_a_workbook_that_breaks_off_loads_nothing(spark):
+    whole = logger_workbook(["Site", "Parameter", "datetime", "value"], [["A", "NO2", 45358.0, 1.0]] * 3)
+    broken = logger_workbook(["Site", "Parameter", "datetime", "value"], [["A", "NO2", 45358.0, 1.0]] * 3 + [["<", "NO2", 1.0, 1.0]])
+    parts = workbook_parts(spark.createDataFrame([("a", whole), ("b", broken)], "path string, content binary"))
+    assert [r.path for r in unreadable_workbooks(parts).collect()] == ["b"]
+    assert {r.path for r in workbook_readings(parts).collect()} == {"a"}
+
+
 def test_text_file_lines_numbers_each_file(spark, tmp_path):
     from airsift.sources.uploads import text_file_lines
 
