@@ -14,12 +14,14 @@ Benchmarks are held in memory by the tasks, in groups of at most
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airsift.llm.batches import in_small_batches, put_back, set_aside
 from airsift.llm.words import ALPHANUMERIC, hashed_words, mix
 from airsift.session import materialize
 
@@ -29,29 +31,38 @@ GROUP_WORDS = 2_000_000
 _TABLE_BITS = 18
 
 
-def _blocks(words: np.ndarray) -> np.ndarray:
-    """Table slot of the block of two words that ends at each position from the second on."""
-    return (mix(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+def _slot(words: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Table slot of each block of two words."""
+    return (mix(words * np.uint64(3) + after) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
 
 class PatternTable:
-    """Shift table and suffix buckets of patterns that all have ``length`` words."""
+    """Shift table and suffix buckets of patterns that all have ``length`` words.
 
-    def __init__(self, patterns: np.ndarray, owners: list[set[int]]):
-        self.patterns = patterns
-        self.owners = owners
-        self.length = patterns.shape[1]
+    Pattern k is the words from place ``first[k]`` on. Patterns that several
+    items share are held once; ``owners`` names the items.
+    """
+
+    def __init__(self, words: np.ndarray, places: np.ndarray, items: np.ndarray, length: int):
+        self.words, self.length = words, length
+        known = np.zeros(len(places), dtype=np.uint64)
+        for k in range(length):
+            known = mix(known * np.uint64(3) + words[places + k])
+        order = np.argsort(known, kind="stable")
+        new = np.append(True, known[order[1:]] != known[order[:-1]])
+        self.first, self.items = places[order[new]], items[order]
+        self.bounds = np.append(np.flatnonzero(new), len(order))
         #: Shifts only count words back from a pattern's end, so a one-word pattern is its own block.
-        self.shift = np.full(1 << _TABLE_BITS, max(self.length - 1, 1), dtype=np.int16)
-        slots = self._slots(patterns.reshape(-1)).reshape(len(patterns), -1) if self.length == 1 else np.stack(
-            [_blocks(row) for row in patterns]
-        )
-        for back in range(slots.shape[1]):
-            column = slots[:, slots.shape[1] - 1 - back]
-            np.minimum.at(self.shift, column, back)
-        last = slots[:, -1]
-        self.order = np.argsort(last, kind="stable")
-        self.starts = np.searchsorted(last[self.order], np.arange((1 << _TABLE_BITS) + 1))
+        self.shift = np.full(1 << _TABLE_BITS, max(length - 1, 1), dtype=np.int16)
+        for back in range(max(length - 2, 0), -1, -1):
+            end = self.first + length - 1 - back
+            slots = self._slots(words[end]) if length == 1 else _slot(words[end - 1], words[end])
+            self.shift[slots] = np.minimum(self.shift[slots], back)
+        self.order = np.argsort(slots, kind="stable")
+        self.starts = np.searchsorted(slots[self.order], np.arange((1 << _TABLE_BITS) + 1))
+
+    def owners(self, pattern: int) -> list[int]:
+        return self.items[self.bounds[pattern] : self.bounds[pattern + 1]].tolist()
 
     def _slots(self, words: np.ndarray) -> np.ndarray:
         return (mix(words.copy()) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
@@ -61,7 +72,7 @@ class PatternTable:
         none = np.zeros(0, dtype=np.int64)
         if len(words) < self.length:
             return none, none
-        slots = self._slots(words) if self.length == 1 else _blocks(words)
+        slots = self._slots(words) if self.length == 1 else _slot(words[:-1], words[1:])
         shifts = self.shift[slots]
         ends = np.flatnonzero(shifts == 0)
         for back in range(1, self.length - 1):
@@ -77,7 +88,7 @@ class PatternTable:
             at, pattern = first[have], self.order[self.starts[bucket[have]] + k]
             equal = np.ones(len(at), dtype=bool)
             for j in range(self.length):
-                equal &= words[at + j] == self.patterns[pattern, j]
+                equal &= words[at + j] == self.words[self.first[pattern] + j]
             found_at.append(at[equal])
             found.append(pattern[equal])
         return np.concatenate(found_at), np.concatenate(found)
@@ -85,17 +96,31 @@ class PatternTable:
 
 def pattern_tables(texts: list[str | None], window: int) -> list[PatternTable]:
     """One table for each pattern length found among the items; items are known by their place in the list."""
-    by_length: dict[int, dict[bytes, set[int]]] = {}
-    for chunk in hashed_words(pa.array(texts, pa.large_string()), ALPHANUMERIC):
-        for i in range(len(chunk.bounds) - 1):
-            words = chunk.hashes[chunk.bounds[i] : chunk.bounds[i + 1]]
-            length = min(window, len(words))
-            for at in range(len(words) - length + 1 if length else 0):
-                by_length.setdefault(length, {}).setdefault(words[at : at + length].tobytes(), set()).add(chunk.first + i)
-    return [
-        PatternTable(np.frombuffer(b"".join(found), dtype=np.uint64).reshape(-1, length), list(found.values()))
-        for length, found in sorted(by_length.items())
-    ]
+    chunks = list(hashed_words(pa.array(texts, pa.large_string()), ALPHANUMERIC))
+    if not chunks:
+        return []
+    words = np.concatenate([c.hashes for c in chunks])
+    sizes = np.concatenate([np.diff(c.bounds) for c in chunks])
+    items = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    lengths = np.minimum(sizes, window)
+    rest = np.cumsum(sizes)[items] - np.arange(len(words))  # words from each place to its item's end
+    whole = rest >= lengths[items]
+    tables = []
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        places = np.flatnonzero(whole & (lengths[items] == length))
+        tables.append(PatternTable(words, places, items[places], length))
+    return tables
+
+
+_held: dict[tuple[str, int], list[PatternTable]] = {}
+
+
+def _shared_tables(texts: list[str | None], window: int, key: str) -> list[PatternTable]:
+    """This process's tables for the items with this key. Spark's workers outlive tasks, and keep the last ones built."""
+    if (key, window) not in _held:
+        _held.clear()
+        _held[key, window] = pattern_tables(texts, window)
+    return _held[key, window]
 
 
 def _search(tables: list[PatternTable], names: list[str], texts: pa.Array) -> Iterator[tuple[int, np.ndarray, list[str]]]:
@@ -112,7 +137,7 @@ def _search(tables: list[PatternTable], names: list[str], texts: pa.Array) -> It
             np.add.at(hit, at, 1)
             np.add.at(hit, at + table.length, -1)
             for t, p in set(zip(text.tolist(), pattern.tolist())):
-                items.setdefault(t, set()).update(table.owners[p])
+                items.setdefault(t, set()).update(table.owners(p))
         covered = np.cumsum(hit[:-1]) > 0
         for i in range(len(bounds) - 1):
             found = np.flatnonzero(covered[bounds[i] : bounds[i + 1]]) if i in items else covered[:0]
@@ -152,11 +177,12 @@ def find_benchmark_items(
 
 def _add_group(found: DataFrame, names: list[str], texts: list[str | None], window: int) -> DataFrame:
     shared = found.sparkSession.sparkContext.broadcast((names, texts))
+    key = sha256(repr(texts).encode("utf-8", "surrogatepass")).hexdigest()
     columns = found.columns
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, texts = shared.value
-        tables = pattern_tables(texts, window)
+        tables = _shared_tables(texts, window, key)
         for batch in batches:
             before = {c: batch.column(columns.index(c)) for c in ("hit_words", "items")}
             n_words, hits, items = [], [], []
@@ -172,7 +198,7 @@ def _add_group(found: DataFrame, names: list[str], texts: list[str | None], wind
                    "items": pa.array(items, pa.list_(pa.string()))}
             yield pa.RecordBatch.from_arrays([new.get(c, batch.column(k)) for k, c in enumerate(columns)], names=columns)
 
-    return found.mapInArrow(search, found.schema)
+    return in_small_batches(found).mapInArrow(search, found.schema)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,5 +218,5 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents that share no window with the benchmark, with their columns."""
-    found = find_benchmark_items(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return found.where(F.size("hit_words") == 0).select(*documents.columns)
+    found = find_benchmark_items(set_aside(documents, "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return put_back(found.where(F.size("hit_words") == 0), documents, "text")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airsift.llm.batches import put_back, set_aside
 from airsift.llm.graphs import broadcast_if_small
 from airsift.session import materialize
 
@@ -163,5 +164,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_to_mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Every document as often as the mix takes it, rounded to whole documents, with the columns of ``documents``."""
     copies = F.coalesce(F.expr("cast(round(taken / nullif(size, 0)) as int)"), F.lit(0))
-    mixed = mix_sources(documents).withColumn("copy", copies)
-    return mixed.where("copy > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copy")))).select(*documents.columns)
+    used = ("doc_id", "source", "text")
+    mixed = mix_sources(set_aside(documents, *used)).withColumn("copy", copies).where("copy > 0")
+    return put_back(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copy")))), documents, *used)

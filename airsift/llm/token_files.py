@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airsift.llm.batches import in_small_batches
 from airsift.llm.graphs import broadcast_if_small
 from airsift.llm.tokenizing import read_tokenizer, shared_encoder
 from airsift.session import new_output_dir
@@ -51,23 +52,19 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str | None = None)
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(content.value)
         part, start = TaskContext.get().partitionId(), 0
-        end = np.array([END_ID], dtype=np.int32).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                encoded = encoder.encode(rows.column(1).to_pylist())
-                sizes = np.array([len(e) // 4 + 1 for e in encoded], dtype=np.int64)
-                bounds = np.concatenate([[0], np.cumsum(sizes)])
-                ids = pa.array(np.frombuffer(b"".join(x for e in encoded for x in (e, end)), dtype=np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids), pa.array(sizes),
-                     pa.array(np.full(len(sizes), part, np.int32)), pa.array(start + bounds[:-1])],
-                    names=["doc_id", "tokens", "n_tokens", "part", "offset"],
-                )
-                start += int(bounds[-1])
+            ids, bounds = encoder.encode(batch.column(1))
+            ids, bounds = np.insert(ids, bounds[1:], END_ID), bounds + np.arange(len(bounds))
+            sizes = np.diff(bounds)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)), pa.array(sizes),
+                 pa.array(np.full(len(sizes), part, np.int32)), pa.array(start + bounds[:-1])],
+                names=["doc_id", "tokens", "n_tokens", "part", "offset"],
+            )
+            start += int(bounds[-1])
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    tokens = ordered.mapInArrow(encode, f"doc_id {id_type}, tokens array<int>, n_tokens long, part int, offset long")
+    tokens = in_small_batches(ordered).mapInArrow(encode, f"doc_id {id_type}, tokens array<int>, n_tokens long, part int, offset long")
     tokens.write.options(**FORMAT).parquet(path)
 
 

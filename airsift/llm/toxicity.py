@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airsift.llm.batches import in_small_batches, put_back, set_aside
 from airsift.llm.chains import forward_backward, marginals, tag_probabilities, transition_slope
 from airsift.llm.words import ALPHANUMERIC, hashed_words
 
@@ -188,7 +189,7 @@ def score_toxicity(documents: DataFrame, model: Model, span_probability: float =
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores), spans], names=[*names, "score", "toxic_words"])
 
     new = StructType.fromDDL("score double, toxic_words array<int>")
-    return kept.mapInArrow(score, StructType([*kept.schema, *new]))
+    return in_small_batches(kept).mapInArrow(score, StructType([*kept.schema, *new]))
 
 
 def _held_out(doc_id: str = "doc_id"):
@@ -219,4 +220,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents that score below the threshold, with their columns."""
     model = train_on_labels(documents, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_toxicity(documents, model).where(F.col("score") < THRESHOLD).select(*documents.columns)
+    scored = score_toxicity(set_aside(documents, "text"), model)
+    return put_back(scored.where(F.col("score") < THRESHOLD), documents, "text")

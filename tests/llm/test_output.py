@@ -1,14 +1,16 @@
 """Mixing, token files and counts, search, urls, main text and surrogates on small made-up rows."""
 
 import os
+import unicodedata
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airsift.llm import main_text, mixing, nearest, surrogates, token_counts, token_files, url_filter
+from airsift.llm import main_text, mixing, nearest, surrogates, token_counts, token_files, tokenizing, url_filter
 from airsift.session import new_output_dir
 
 ODD = [(1, None), (2, ""), (3, " \n\n x"), (4, "Don't stop, 12 o'clock."), (4, "Don't stop, 12 o'clock."), (6, "word " * 9_000)]
@@ -54,6 +56,18 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, texts):
     assert sums.ids_crc32 == zlib.crc32(np.array([1], "<u4").tobytes())
 
 
+def test_letters_that_change_with_their_case_and_every_end():
+    encoder = tokenizing.PieceEncoder(tokenizing.read_tokenizer(None, "word_bpe_49k.json"))
+    changing = [c for c in map(chr, [*range(0x20, 0x600), *range(0x1E00, 0x2000)]) if len(c.lower()) > 1 or c.lower() != c or unicodedata.normalize("NFC", c) != c]
+    ends = [",", ".", "!", "%%%", "'s", "|>", "<|endoftext|>", "<|ENDOFTEXT|>.", ".)", "-", "\u0301."]
+    cases = [begin + c + end for begin in ("", "Ab") for k, c in enumerate(changing) for end in (ends[k % 11], ends[(k + 5) % 11])] + ["", "\n", "1.5,"]
+    plain = whole()
+    expected = [plain.encode(x, add_special_tokens=False).ids for x in (" ".join(cases), *cases[::9])]
+    ids, bounds = encoder.encode(pa.array([" ".join(cases), *cases[::9]]))
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == expected
+    assert [encoder.spans(x)[0].tolist() for x in cases[::9]] == expected[1:]
+
+
 def test_sections_add_up_to_the_document(texts):
     got = token_counts.section_tokens(texts(ODD[:4] + ODD[5:])).collect()
     for doc_id, text in ODD[:4] + ODD[5:]:
