@@ -14,6 +14,7 @@ from airsift.operators import polar as pl
 from airsift.operators import wind as wn
 from airsift.operators.selection import in_range, resolve_range
 from airsift.plans.common import DEFAULT_PARAMETER, readings
+from airsift.session import materialize
 from airsift.sources.readings import load_limits
 
 
@@ -63,25 +64,35 @@ def wind_pairs(spark: SparkSession, data_dir: str, spec: WindSpec = WindSpec())
     return wn.wind_pairs(i.readings, i.speed, i.direction, i.range_filter)
 
 
+def _written_pairs(spark: SparkSession, data_dir: str, spec: WindSpec) -> DataFrame:
+    """The pairs as a table: a rose reads them several times, and so joins only once."""
+    return materialize(wind_pairs(spark, data_dir, spec), "wind_pairs")
+
+
 def polar_triples(spark: SparkSession, data_dir: str, spec: WindSpec = WindSpec()) -> DataFrame:
     """Wind pairs joined with the pollutant on equal site and time."""
     i = _inputs(spark, data_dir, spec)
     return wn.polar_triples(i.readings, i.speed, i.direction, spec.pollutant, i.range_filter)
 
 
+def _written_triples(spark: SparkSession, data_dir: str, spec: WindSpec) -> DataFrame:
+    """The triples as a table: surfaces read them for speeds, cells and quantiles, and so join only once."""
+    return materialize(polar_triples(spark, data_dir, spec), "polar_triples")
+
+
 def wind_rose(spark: SparkSession, data_dir: str, spec: WindSpec = WindSpec()) -> DataFrame:
     """Direction-by-speed frequencies per site: 16 sectors by 5 speed bins."""
-    return wn.wind_rose(wind_pairs(spark, data_dir, spec), ["site"])
+    return wn.wind_rose(_written_pairs(spark, data_dir, spec), ["site"])
 
 
 def seasonal_wind_rose(spark: SparkSession, data_dir: str, spec: WindSpec = WindSpec()) -> DataFrame:
     """The wind rose per site and season, each with its own speed edges."""
-    return wn.wind_rose(wind_pairs(spark, data_dir, spec), ["site", "season"])
+    return wn.wind_rose(_written_pairs(spark, data_dir, spec), ["site", "season"])
 
 
 def approx_wind_rose(spark: SparkSession, data_dir: str, spec: WindSpec = WindSpec()) -> DataFrame:
     """Wind roses with sketch 99th-percentile speed edges, for very many sites or pairs."""
-    return wn.wind_rose(wind_pairs(spark, data_dir, spec), ["site"], approx=True)
+    return wn.wind_rose(_written_pairs(spark, data_dir, spec), ["site"], approx=True)
 
 
 def polar_season_stats(spark: SparkSession, data_dir: str, spec: WindSpec = WindSpec()) -> DataFrame:
@@ -91,13 +102,13 @@ def polar_season_stats(spark: SparkSession, data_dir: str, spec: WindSpec = Wind
 
 def polar_cell_stats(spark: SparkSession, data_dir: str, spec: WindSpec = WindSpec()) -> DataFrame:
     """Pollutant statistics per cell of each site's wind-vector grid, before smoothing."""
-    t = polar_triples(spark, data_dir, spec)
+    t = _written_triples(spark, data_dir, spec)
     groups = pl.polar_groups(t, ["site"], 30)
     return pl.cell_stats(pl.grid_cells(t, groups, ["site"], spec.n_grid), ["site"], spec.pct)
 
 
 def _site_surface(spark: SparkSession, data_dir: str, spec: WindSpec, stat: str, approx: bool = False) -> DataFrame:
-    t = polar_triples(spark, data_dir, spec)
+    t = _written_triples(spark, data_dir, spec)
     groups = pl.polar_groups(t, ["site"], 30)
     cells = pl.cell_stats(
         pl.grid_cells(t, groups, ["site"], spec.n_grid), ["site"], spec.pct, approx=approx, stats=pl.SURFACE_INPUT[stat]
@@ -146,7 +157,7 @@ def seasonal_polar_surface(spark: SparkSession, data_dir: str, spec: WindSpec =
     Sites need 30 triples in all and each season 20 of its own; the grid is
     ``max(60, n_grid - 20)`` cells wide.
     """
-    t = polar_triples(spark, data_dir, spec)
+    t = _written_triples(spark, data_dir, spec)
     n = max(60, spec.n_grid - 20)
     by = ["site", "season"]
     groups = pl.polar_groups(t, by, 20, outer_by=["site"], outer_min=30)
@@ -158,6 +169,7 @@ def polar_surface_all_pollutants(spark: SparkSession, data_dir: str, spec: WindS
     """Smoothed mean surfaces for every limited pollutant and site in one job."""
     i = _inputs(spark, data_dir, spec)
     t = wn.polar_triples_many(i.readings, i.speed, i.direction, load_limits(spark, data_dir), i.range_filter)
+    t = materialize(t, "polar_triples")
     by = ["parameter", "site"]
     groups = pl.polar_groups(t, by, 30)
     cells = pl.cell_stats(pl.grid_cells(t, groups, by, spec.n_grid), by, spec.pct, stats=("mean",))
