@@ -126,9 +126,10 @@ class PieceEncoder:
         missing = [p for p in {x for pair in parts.values() for x in pair} if p not in known]
         known.update(self._encoded_spans(missing))
         for piece, (word, rest) in parts.items():
-            a, b = known[word], known[rest]
-            moved = [(np.frombuffer(x, np.int32) + np.int32(len(word))).tobytes() for x in b[1:]]
-            known[piece] = Piece(a.ids + b.ids, a.first + moved[0], a.last + moved[1])
+            if rest:
+                a, b = known[word], known[rest]
+                moved = [(np.frombuffer(x, np.int32) + np.int32(len(word))).tobytes() for x in b[1:]]
+                known[piece] = Piece(a.ids + b.ids, a.first + moved[0], a.last + moved[1])
 
     def _together(self, pieces: list[str]) -> Iterator[tuple[list[str], Encoding]]:
         """Groups of pieces with their common encoding."""
@@ -153,12 +154,14 @@ class PieceEncoder:
     def _encoded_spans(self, pieces: list[str]) -> Iterator[tuple[str, Piece]]:
         """Each piece's ids and the places of its tokens."""
         for group, encoding in self._together(pieces):
-            begins = np.cumsum([0] + [len(p) + 1 for p in group])
-            ids = np.array(encoding.ids, dtype=np.int32)
+            begins = np.cumsum([0] + [len(p) + 1 for p in group], dtype=np.int32)
             spans = np.array(encoding.offsets, dtype=np.int32).reshape(-1, 2)
-            cuts = np.searchsorted(spans[:, 0], begins).tolist()
-            for piece, start, a, b in zip(group, begins.tolist(), cuts[:-1], cuts[1:]):
-                yield piece, Piece(ids[a:b].tobytes(), (spans[a:b, 0] - start).tobytes(), (spans[a:b, 1] - start - 1).tobytes())
+            cuts = np.searchsorted(spans[:, 0], begins)
+            spans -= np.repeat(begins[:-1], np.diff(cuts))[:, None]
+            ids, first, last = (x.astype(np.int32).tobytes() for x in (np.array(encoding.ids), spans[:, 0], spans[:, 1] - 1))
+            cuts = (4 * cuts).tolist()
+            for piece, a, b in zip(group, cuts[:-1], cuts[1:]):
+                yield piece, Piece(ids[a:b], first[a:b], last[a:b])
 
 
 _encoders: dict[int, PieceEncoder] = {}
