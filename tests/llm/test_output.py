@@ -98,6 +98,25 @@ def test_top_k_equals_scoring_everything(spark):
     assert nearest.top_k(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("most", [2**28, 2**40])
+def test_scores_of_long_vectors_are_exact(spark, most):
+    r = np.random.default_rng(3)
+    # One direction for all, so that scores differ in their last digits only.
+    rows = [(k, [float(most + x) for x in r.integers(0, 3, 5)]) for k in range(60)]
+    if most > 2**30:  # products of the first components fit no long, but the sums do
+        rows = [(k, [float(most), float(most * (-1) ** (k % 50 > 0)), *v[2:4], -v[4]]) for k, v in rows]
+        rows = [(k, [v[0], v[1], *(x % 1000 for x in v[2:])] if k % 50 else [v[0], v[0], 3.0, 1.0, 2.0]) for k, v in rows]
+    table = spark.createDataFrame([*rows, rows[50]], "vec_id long, vector array<double>")
+    whole = {k: [int(x) for x in v] for k, v in rows}
+    expected = []
+    for q in (0, 50):
+        scores = [(-sum(a * b for a, b in zip(whole[q], v)), k) for k, v in whole.items() if k % 50]
+        expected += [(q, rank, k, -s) for rank, (s, k) in enumerate(sorted(scores)[:5], 1)]
+    assert sorted(map(tuple, nearest.top_k(table.where("vec_id % 50 = 0"), table.where("vec_id % 50 != 0")).collect())) == expected
+    large = spark.createDataFrame([([1e30, -2.5],)], "v array<double>")
+    assert large.select(nearest.whole_vector(F.col("v"))).first()[0] == [256e30, -640.0]
+
+
 def test_url_rules_and_models(spark):
     good = [(k, f"http://site{k}.example.com/news/{k}") for k in range(200)]
     bad = [(k + 500, f"https://x{k}.example.net/es/zzqxw{k}") for k in range(200)]
