@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airsift.plans import report
+from airsift.session import compiled_methods
 from airsift.sources.workbooks import unreadable_workbooks, workbook_parts, workbook_readings
 from tests.conftest import data_dir
 
@@ -95,6 +96,15 @@ def test_export_csv_round_trip(spark):
         assert r.value is None or r.value == repr(s.value)
 
 
+def test_method_size_is_limited_for_a_while_only(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with pytest.raises(KeyError), compiled_methods(spark):
+        assert spark.conf.get(name) == "8000"
+        raise KeyError
+    assert spark.conf.get(name) == before != "8000"
+
+
 def test_export_file_parses_with_csv_module(spark, tmp_path):
     folder = data_dir("sf0.001")
     df = report.export_frame(report.prepare(spark, folder).selection)
