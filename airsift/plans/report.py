@@ -76,8 +76,10 @@ def export_selection_csv(spark: SparkSession, data_dir: str, spec: SelectionSpec
     """Write the selection as one CSV file and return its data rows read back, numbered in file order."""
     p = prepare(spark, data_dir, spec)
     out = write_single_csv(export_frame(p.selection), new_output_dir(spark, "selection_csv"))
+    # Only names can hold line breaks. Without any, each line is a row, and many tasks can read the one file.
+    broken = not p.selection.where(F.concat("site", "parameter").rlike("[\r\n]")).isEmpty()
     back = (
-        spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+        spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", broken)
         .schema("Sitename string, Parameter string, datetime string, value string")
         .csv(out)
     )

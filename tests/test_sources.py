@@ -96,6 +96,23 @@ def test_export_csv_round_trip(spark):
         assert r.value is None or r.value == repr(s.value)
 
 
+@pytest.mark.parametrize("name,tasks", [("Quay, \"old\"", range(2, 99)), ("Quay\nold", range(1, 2))])  # made-up names
+def test_one_export_file_is_read_by_many_tasks(spark, tmp_path, name, tasks):
+    spark.range(5000).select(
+        F.lit(name).alias("site"), F.lit("PM2.5").alias("parameter"), F.timestamp_seconds(F.col("id") * 60).alias("ts"),
+        F.col("id").cast("double").alias("value"), F.col("id").alias("seq"),
+    ).write.parquet(str(tmp_path / "readings.parquet"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536b")
+    try:
+        rows = report.export_selection_csv(spark, str(tmp_path), report.SelectionSpec(first="1970-01-01", last="1970-01-09"))
+        assert rows.rdd.getNumPartitions() in tasks
+        got = [(r.row_no, r.Sitename, float(r.value)) for r in rows.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(got) == [(i + 1, name, float(i)) for i in range(5000)]
+
+
 def test_method_size_is_limited_for_a_while_only(spark):
     name = "spark.sql.codegen.hugeMethodLimit"
     before = spark.conf.get(name)
