@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airsift.session import materialize
+from airsift.session import compiled_methods, materialize
 from airsift.sources import uploads as up
 from airsift.streaming.state import BatchLog
 
@@ -38,7 +38,9 @@ class UploadState:
             lines = self.lines.join(files.select("file_id"), "file_id", "left_semi")
             parsed = materialize(up.parsed_records(files, lines), "upload_records")
             plan = materialize(up.file_plan(parsed), "upload_plan")
-            typed = materialize(up.typed_rows(parsed, plan, up.explicit_formats(files)), "upload_rows")
+            rows = up.typed_rows(parsed, plan, up.explicit_formats(files))
+            with compiled_methods(rows.sparkSession):
+                typed = materialize(rows, "upload_rows")
             self.accepted.append(up.accepted(typed), batch_id)
             per_file = typed.groupBy("file_id").agg(
                 F.count(F.lit(1)).alias("rows_read"), F.count("ts").alias("rows_accepted")
