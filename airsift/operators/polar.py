@@ -23,6 +23,9 @@ from airsift.operators.quantiles import exact_mean, summarize
 NORMALISED_STATS = ("mean", "median", "max", "percentile")
 ALL_STATS = (*NORMALISED_STATS, "count", "weighted.mean")
 
+#: Groups that a task takes at once where every group grows to a whole grid.
+TASK_GROUPS = 32
+
 
 def gaussian_kernel(sigma: float) -> list[tuple[int, float]]:
     """Offsets and weights of a Gaussian truncated at ``int(4*sigma + 0.5)``, summing to 1."""
@@ -149,6 +152,12 @@ def _blur_axis(df: DataFrame, by: Sequence[str], axis: str, other: str, n: int,
     )
 
 
+def _few_groups_a_task(df: DataFrame, by: Sequence[str], groups: int) -> DataFrame:
+    """The same rows, whole groups together. Occupied cells are few bytes, from which Spark would plan too few tasks."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-groups // TASK_GROUPS))
+    return df.repartition(tasks, *by)
+
+
 def gaussian_blur(cells: DataFrame, by: Sequence[str], n: int, sigma: float, values: Sequence[str]) -> DataFrame:
     """Blur the sparse cell columns ``values`` over rows ``r``, then columns ``c``; empty cells count as 0."""
     radius = int(4.0 * sigma + 0.5)
@@ -173,22 +182,27 @@ def surface(
     count, ``z = B(stat*count) / B(count)`` where ``B(count) > 0.5``. ``count``
     is ``B(count)`` and ``weighted.mean`` is ``B(wmean)``, not normalised, so
     empty neighbours pull it toward 0. Cells outside the inscribed disc are NULL.
+
+    ``groups`` is counted first, so it should be a written table.
     """
     by = list(by)
     if stat not in ALL_STATS:
         raise ValueError(f"unknown statistic {stat!r}; choose from {ALL_STATS}")
+    n_groups = groups.count()
     column = {"mean": "mean", "median": "median", "max": "max", "percentile": "p95"}
     if stat in NORMALISED_STATS:
         src = cells.select(*by, "r", "c", (F.col(column[stat]) * F.col("count")).alias("num"),
                            F.col("count").cast("double").alias("den"))
-        blurred = gaussian_blur(src, by, n, sigma, ["num", "den"])
+        blurred = gaussian_blur(_few_groups_a_task(src, by, n_groups), by, n, sigma, ["num", "den"])
         z = F.when(F.col("den") > 0.5, F.col("num") / F.col("den"))
     else:
         value = F.col("count").cast("double") if stat == "count" else F.col("wmean")
         src = cells.select(*by, "r", "c", value.alias("num"))
-        blurred = gaussian_blur(src, by, n, sigma, ["num"])
+        blurred = gaussian_blur(_few_groups_a_task(src, by, n_groups), by, n, sigma, ["num"])
         z = F.coalesce(F.col("num"), F.lit(0.0))
-    grid = groups.select(*by, "m", "n_triples", F.explode(F.sequence(F.lit(0), F.lit(n * n - 1))).alias("_idx"))
+    grid = _few_groups_a_task(groups, by, n_groups).select(
+        *by, "m", "n_triples", F.explode(F.sequence(F.lit(0), F.lit(n * n - 1))).alias("_idx")
+    )
     grid = grid.select(
         *by, "m", "n_triples",
         (F.col("_idx") / F.lit(n)).cast("int").alias("r"),

@@ -80,6 +80,11 @@ def _written_triples(spark: SparkSession, data_dir: str, spec: WindSpec) -> Data
     return materialize(polar_triples(spark, data_dir, spec), "polar_triples")
 
 
+def _written_groups(triples: DataFrame, by: list[str], min_triples: int, **outer) -> DataFrame:
+    """The groups that get a surface, as a table: they scale the cells, are counted, and span the grid."""
+    return materialize(pl.polar_groups(triples, by, min_triples, **outer), "polar_groups")
+
+
 def wind_rose(spark: SparkSession, data_dir: str, spec: WindSpec = WindSpec()) -> DataFrame:
     """Direction-by-speed frequencies per site: 16 sectors by 5 speed bins."""
     return wn.wind_rose(_written_pairs(spark, data_dir, spec), ["site"])
@@ -109,7 +114,7 @@ def polar_cell_stats(spark: SparkSession, data_dir: str, spec: WindSpec = WindSp
 
 def _site_surface(spark: SparkSession, data_dir: str, spec: WindSpec, stat: str, approx: bool = False) -> DataFrame:
     t = _written_triples(spark, data_dir, spec)
-    groups = pl.polar_groups(t, ["site"], 30)
+    groups = _written_groups(t, ["site"], 30)
     cells = pl.cell_stats(
         pl.grid_cells(t, groups, ["site"], spec.n_grid), ["site"], spec.pct, approx=approx, stats=pl.SURFACE_INPUT[stat]
     )
@@ -160,7 +165,7 @@ def seasonal_polar_surface(spark: SparkSession, data_dir: str, spec: WindSpec =
     t = _written_triples(spark, data_dir, spec)
     n = max(60, spec.n_grid - 20)
     by = ["site", "season"]
-    groups = pl.polar_groups(t, by, 20, outer_by=["site"], outer_min=30)
+    groups = _written_groups(t, by, 20, outer_by=["site"], outer_min=30)
     cells = pl.cell_stats(pl.grid_cells(t, groups, by, n), by, spec.pct, stats=("mean",))
     return pl.surface(cells, groups, by, "mean", n, spec.sigma)
 
@@ -171,6 +176,6 @@ def polar_surface_all_pollutants(spark: SparkSession, data_dir: str, spec: WindS
     t = wn.polar_triples_many(i.readings, i.speed, i.direction, load_limits(spark, data_dir), i.range_filter)
     t = materialize(t, "polar_triples")
     by = ["parameter", "site"]
-    groups = pl.polar_groups(t, by, 30)
+    groups = _written_groups(t, by, 30)
     cells = pl.cell_stats(pl.grid_cells(t, groups, by, spec.n_grid), by, spec.pct, stats=("mean",))
     return pl.surface(cells, groups, by, "mean", spec.n_grid, spec.sigma)
