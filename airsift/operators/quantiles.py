@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-#: Ranges for each doubling of a value.
-RANGES = 1024
+#: Ranges for each doubling of a value: fewer than most groups have values, so that counting by range leaves less to send.
+RANGES = 64
 
 
 def _value_range(value: Column) -> Column:
@@ -127,5 +127,8 @@ def summarize(
     moments = df.groupBy(*by).agg(*aggs)
     if not qs:
         return moments
-    quant = order_statistic_table(df, by, value, qs, names)
+    # A null key never matches in the join. Without those rows from the start, the plans of
+    # both uses of the value counts are equal, and Spark counts once.
+    keyed = df.where(reduce(and_, [F.col(c).isNotNull() for c in by]))
+    quant = order_statistic_table(keyed, by, value, qs, names)
     return moments.join(quant, by, "left")

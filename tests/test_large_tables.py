@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from airsift.operators import polar
+from airsift.operators.quantiles import summarize
 
 
 def tasks_of(df, keys):
@@ -15,3 +16,16 @@ def test_surfaces_of_many_groups_take_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(polar, "TASK_GROUPS", 2)
     cells = spark.range(600).select((F.col("id") % 60).cast("string").alias("site"), F.col("id").alias("r"))
     assert tasks_of(polar._few_groups_a_task(cells, ["site"], 60), ["site"]) == ({1}, 30)
+
+
+def test_values_are_counted_once_for_quantiles(spark, tmp_path):
+    rows = [("A", float(k)) for k in range(5)] + [(None, 1.0)]
+    spark.createDataFrame(rows, "site string, value double").write.parquet(f"{tmp_path}/values")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        medians = summarize(
+            spark.read.parquet(f"{tmp_path}/values"), ["site"], "value", [F.count("value").alias("n")], [0.5], ["median"])
+        assert "ReusedExchange" in medians._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(row) for row in medians.collect()} == {("A", 5, 2.0), (None, 1, None)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
