@@ -9,13 +9,26 @@ from airsift.functions.columns import finite_or_null
 
 SERIES = ["site", "parameter"]
 
+#: Rows that a task takes where rows of one time are brought together.
+TASK_ROWS = 2_000_000
+
+
+def _times_together(readings: DataFrame) -> DataFrame:
+    """The same rows, those of one series and time in one task, over as many tasks as the number of rows asks for.
+
+    Nearly every row has a time of its own. Grouping them where they are read
+    would keep all of a task's rows in memory and leave no fewer to send.
+    """
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, -(-readings.count() // TASK_ROWS))
+    return readings.repartition(tasks, *SERIES, "ts")
+
 
 def series_inventory(readings: DataFrame) -> DataFrame:
     """Rows, missing values, repeated times and time span of every (site, parameter) series.
 
     ``readings`` holds values already cleaned to NULL for NaN and infinities.
     """
-    per_ts = readings.groupBy(*SERIES, "ts").agg(
+    per_ts = _times_together(readings.select(*SERIES, "ts", "value")).groupBy(*SERIES, "ts").agg(
         F.count(F.lit(1)).alias("_rows"), F.count("value").alias("_valid")
     )
     agg = per_ts.groupBy(*SERIES).agg(
@@ -46,7 +59,7 @@ def quality_counts(raw: DataFrame) -> DataFrame:
     rows of one time, so a large station spreads over many tasks.
     """
     v = F.col("value")
-    whole = raw.groupBy("site", "parameter", "ts", "value", "seq", "received_at").agg(
+    whole = _times_together(raw).groupBy("site", "parameter", "ts", "value", "seq", "received_at").agg(
         F.count(F.lit(1)).alias("_n")
     )
     per_ts = whole.groupBy(*SERIES, "ts").agg(
@@ -82,7 +95,7 @@ def duplicate_timestamps(raw: DataFrame) -> DataFrame:
     All missing values (NULL, NaN, infinite) together count as one value.
     """
     clean = finite_or_null("value")
-    g = raw.groupBy(*SERIES, "ts").agg(
+    g = _times_together(raw).groupBy(*SERIES, "ts").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct(clean).alias("_valid_values"),
         F.max(F.when(clean.isNull(), 1).otherwise(0)).alias("_has_missing"),
@@ -108,7 +121,7 @@ def current_readings(readings: DataFrame) -> DataFrame:
     share their ``seq``, do not count.
     """
     last = F.max(F.struct("received_at", "seq", "value"))
-    kept = readings.groupBy(*SERIES, "ts").agg(last.alias("_last"), (F.countDistinct("seq") - 1).alias("superseded"))
+    kept = _times_together(readings).groupBy(*SERIES, "ts").agg(last.alias("_last"), (F.countDistinct("seq") - 1).alias("superseded"))
     return kept.select(
         *SERIES, "ts", F.col("_last.value").alias("value"), F.col("_last.seq").alias("seq"),
         F.col("_last.received_at").alias("received_at"), "superseded",
@@ -139,7 +152,7 @@ def outages(readings: DataFrame, hours: float = 24) -> DataFrame:
     meet in one window.
     """
     times = (
-        readings.groupBy(*SERIES, "ts").agg((F.count("value") > 0).alias("_valid"))
+        _times_together(readings).groupBy(*SERIES, "ts").agg((F.count("value") > 0).alias("_valid"))
         .withColumn("_month", F.date_trunc("month", "ts"))
     )
     valid, month = F.when(F.col("_valid"), F.col("ts")), [*SERIES, "_month"]
