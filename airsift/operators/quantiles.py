@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-#: Ranges for each doubling of a value: fewer than most groups have values, so that counting by range leaves less to send.
-RANGES = 64
+#: Ranges for each doubling of a value.
+RANGES = 1024
 
 
 def _value_range(value: Column) -> Column:
