@@ -169,15 +169,19 @@ class WindState:
         self.names = BatchLog(self.spark, f"{self.root}/names")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep wind-like rows and the parameter names and time extent seen so far."""
-        batch = batch.select("site", "parameter", "ts", "seq", finite_or_null("value").alias("value")).persist()
+        """Keep wind-like rows and the parameter names and time extent seen so far.
+
+        The batch is read twice rather than kept in memory, where it takes several times its size in files.
+        """
+        batch = batch.select("site", "parameter", "ts", "seq", finite_or_null("value").alias("value"))
+        seen = batch.groupBy("parameter").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).persist()
         try:
-            self.extent.append(batch.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")), batch_id)
-            self.names.append(batch.select("parameter").distinct(), batch_id)
+            self.extent.append(seen.agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")), batch_id)
+            self.names.append(seen.select("parameter"), batch_id)
             windy = wn._matches(wn.SPEED_PATTERNS) | wn._matches(wn.DIRECTION_PATTERNS)
             self.rows.append(batch.where(windy), batch_id)
         finally:
-            batch.unpersist()
+            seen.unpersist()
 
     def rose(self) -> DataFrame:
         """The wind rose of every site over all pairs received, with the final speed edges.
