@@ -53,18 +53,21 @@ class RollingState:
         self.extent = BatchLog(self.spark, f"{self.root}/extent")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of readings (all parameters) into the state."""
-        batch = batch.select("site", "parameter", "ts", "seq", finite_or_null("value").alias("value")).persist()
+        """Fold one micro-batch of readings (all parameters) into the state.
+
+        The batch is read twice rather than kept in memory, where it takes several times its size in files.
+        """
+        batch = batch.select("site", "parameter", "ts", "seq", finite_or_null("value").alias("value"))
+        self.extent.append(batch.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")), batch_id)
+        self.rows.append(batch.where(F.col("parameter") == F.lit(self.parameter)), batch_id)
+        new = self.rows.read(ROWS_SCHEMA).where(F.col("batch_id") == batch_id)
+        starts = new.groupBy("site").agg(F.min("ts").alias("t_from")).persist()
         try:
-            self.extent.append(batch.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")), batch_id)
-            new = batch.where(F.col("parameter") == F.lit(self.parameter))
-            self.rows.append(new, batch_id)
-            starts = new.groupBy("site").agg(F.min("ts").alias("t_from"))
             if not self.out.committed(batch_id):
                 self.out.append(self._recompute(starts, batch_id), batch_id)
             self.ranges.append(starts, batch_id)
         finally:
-            batch.unpersist()
+            starts.unpersist()
 
     def _recompute(self, starts: DataFrame, batch_id: int) -> DataFrame:
         """Rows of sites with new data from their earliest new time, with fresh rolling means."""

@@ -70,6 +70,15 @@ def test_wind_pairs_form_across_batches(spark, tmp_path):
     assert len(rose) == 80 and {r[7] for r in rose} == {20}
 
 
+@pytest.mark.parametrize("kind", [RollingState, WindState])
+def test_only_summaries_of_a_batch_stay_in_memory(spark, tmp_path, monkeypatch, kind):
+    frame, kept = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.count()) or persist(df, *level))
+    kind(spark, str(tmp_path / "state")).process(spark.createDataFrame(rows([float(v) for v in range(50)]), SCHEMA), 0)
+    assert max(kept, default=0) <= 1
+
+
 def test_compaction_keeps_results_and_later_revisions(spark, tmp_path):
     state = RollingState(spark, str(tmp_path / "state"))
     first = rows([float(v) for v in range(1, 31)])
