@@ -7,9 +7,9 @@ stopped job resumes at the next unprocessed batch.
 
 Rolling means follow time order, not arrival order: a late row changes the
 means of the up to 23 rows after it. For every site with new rows, a batch
-recomputes the site's rows from its earliest new time onward, using the 23
-rows just before that time as the window's lead-in, and writes them as a new
-version. Reading the output keeps, for each row, the newest version that
+recomputes the site's rows from its earliest new time onward, using at least
+the 23 rows just before that time as the window's lead-in, and writes them as a
+new version. Reading the output keeps, for each row, the newest version that
 covers it, so revised rows replace what was emitted before.
 """
 
@@ -34,8 +34,6 @@ OUT_SCHEMA = "site string, parameter string, ts timestamp, seq long, value doubl
 RANGES_SCHEMA = "site string, t_from timestamp"
 EXTENT_SCHEMA = "first_ts timestamp, last_ts timestamp"
 
-LOOKBACK_DAYS = 31
-
 
 @dataclass
 class RollingState:
@@ -62,24 +60,43 @@ class RollingState:
         self.rows.append(batch.where(F.col("parameter") == F.lit(self.parameter)), batch_id)
         new = self.rows.read(ROWS_SCHEMA).where(F.col("batch_id") == batch_id)
         starts = new.groupBy("site").agg(F.min("ts").alias("t_from")).persist()
+        spans = self._spans(starts, batch_id).persist()
         try:
             if not self.out.committed(batch_id):
-                self.out.append(self._recompute(starts, batch_id), batch_id)
+                self.out.append(self._recompute(spans, batch_id), batch_id)
             self.ranges.append(starts, batch_id)
         finally:
+            spans.unpersist()
             starts.unpersist()
 
-    def _recompute(self, starts: DataFrame, batch_id: int) -> DataFrame:
-        """Rows of sites with new data from their earliest new time, with fresh rolling means."""
+    def _stored(self, batch_id: int, sites: DataFrame) -> DataFrame:
+        """Rows received up to a batch, of the given sites, with the columns of ``sites``.
+
+        Few sites are sent to the rows: a join by site would put all rows of a site into one task.
+        """
         stored = self.rows.read(ROWS_SCHEMA).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        s = F.broadcast(starts) if starts.count() <= 100_000 else starts
-        tagged = stored.join(s, "site")
-        region = tagged.where(F.col("ts") >= F.col("t_from"))
-        older = tagged.where(F.col("ts") < F.col("t_from"))
-        lead_in = _last_rows(older, self.window - 1)
-        work = region.withColumn("_lead", F.lit(False)).unionByName(lead_in.withColumn("_lead", F.lit(True)))
-        rolled = rolling_mean(work.drop("t_from"), by=["site"], rows=self.window, mean_col="roll24")
-        return rolled.where(~F.col("_lead")).select("site", "parameter", "ts", "seq", "value", "roll24")
+        return stored.join(F.broadcast(sites) if sites.count() <= 100_000 else sites, "site")
+
+    def _spans(self, starts: DataFrame, batch_id: int) -> DataFrame:
+        """Each start with ``lead_from``: from then on, the site has a whole window of rows before its start.
+
+        Found by counting rows per day, so it may lie up to a day earlier than needed. A site with fewer
+        rows before its start has its first time there.
+        """
+        days = self._stored(batch_id, starts).groupBy("site", "t_from", F.to_date("ts").alias("_day")).agg(
+            F.min("ts").alias("_first"), F.count_if(F.col("ts") < F.col("t_from")).alias("_before")
+        )
+        later = Window.partitionBy("site").orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        needed = days.withColumn("_found", F.coalesce(F.sum("_before").over(later), F.lit(0)))
+        return needed.where(F.col("_found") < self.window).groupBy("site", "t_from").agg(
+            F.min("_first").alias("lead_from")
+        )
+
+    def _recompute(self, spans: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of sites with new data from their earliest new time, with fresh rolling means."""
+        work = self._stored(batch_id, spans).where(F.col("ts") >= F.col("lead_from")).drop("lead_from")
+        rolled = rolling_mean(work, by=["site"], rows=self.window, mean_col="roll24")
+        return rolled.where(F.col("ts") >= F.col("t_from")).select("site", "parameter", "ts", "seq", "value", "roll24")
 
     def compact(self) -> None:
         """Shrink the output log to the rows' current versions, so reads stop growing with revisions."""
@@ -122,20 +139,6 @@ class RollingState:
         return ex.exceedance_summary(self.enriched(t1, t24), t1, t24)
 
 
-def _last_rows(df: DataFrame, k: int) -> DataFrame:
-    """The last ``k`` rows (by ts, seq) of each site, looking back a bounded time first.
-
-    Only sites with fewer than ``k`` rows in the look-back scan their whole history.
-    """
-    recent = df.where(F.col("ts") >= F.col("t_from") - F.expr(f"INTERVAL {LOOKBACK_DAYS} DAYS"))
-    counts = recent.groupBy("site").agg(F.count(F.lit(1)).alias("_n"))
-    short = df.join(counts, "site", "left").where(F.coalesce(F.col("_n"), F.lit(0)) < k).drop("_n")
-    enough = recent.join(counts.where(F.col("_n") >= k).select("site"), "site", "left_semi")
-    pool = enough.unionByName(short)
-    last = Window.partitionBy("site").orderBy(F.col("ts").desc(), F.col("seq").desc())
-    return pool.withColumn("_r", F.row_number().over(last)).where(F.col("_r") <= k).drop("_r")
-
-
 def run_rolling_stream(
     readings_stream: DataFrame,
     state_root: str,

@@ -79,6 +79,27 @@ def test_only_summaries_of_a_batch_stay_in_memory(spark, tmp_path, monkeypatch,
     assert max(kept, default=0) <= 1
 
 
+def test_rows_before_a_batch_are_found_without_gathering_whole_sites(spark, tmp_path, monkeypatch, capsys):
+    state = RollingState(spark, str(tmp_path / "state"))
+    append = state.out.append
+    monkeypatch.setattr(state.out, "append", lambda df, batch_id: df.explain() or append(df, batch_id))
+    # Site A measures every hour, B once in 40 days, C several times at once and D only from the second batch on.
+    b = [("B", "PM2.5", dt.datetime(2020, 1, 1) + dt.timedelta(days=40 * i), float(i), 200 + i) for i in range(30)]
+    c = [("C", "PM2.5", dt.datetime(2023, 3, 1 + i // 20), i / 4, 300 + i) for i in range(60)]
+    early = rows([float(v) for v in range(100)]) + b + c
+    late = [(site, "PM2.5", dt.datetime(2023, 3, 3), 90.0, 250 + i) for i, site in enumerate("ABCD")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        state.process(spark.createDataFrame(early, SCHEMA), 0)
+        state.process(spark.createDataFrame(late, SCHEMA), 1)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plans = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plans and "SortMergeJoin" not in plans and "ShuffledHashJoin" not in plans
+    expected = {key(r): r.roll24 for r in ex.enrich(spark.createDataFrame(early + late, SCHEMA), 10.0, 8.0).collect()}
+    assert {key(r): r.roll24 for r in state.enriched().collect()} == pytest.approx(expected)
+
+
 def test_compaction_keeps_results_and_later_revisions(spark, tmp_path):
     state = RollingState(spark, str(tmp_path / "state"))
     first = rows([float(v) for v in range(1, 31)])
